@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app: str = "ordercube", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = "16g",
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     AQE stays on so shuffle partition counts and skewed joins are re-planned
@@ -28,6 +29,10 @@ def build_session(app: str = "ordercube", master: str | None = None,
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
 
 
