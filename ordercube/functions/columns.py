@@ -18,8 +18,8 @@ WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 NULL_TOKENS = ["nan", "NaN", "null", "NULL", "None", "NaT", ""]
 
 # A plain decimal number: optional sign, digits with at most one point and at
-# least one digit, optional exponent.
-PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# least one digit, optional exponent (the whole text must match).
+PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Day-first order-date spellings accepted, tried in this order.
 ORDER_DATE_FORMATS = ["dd-MM-yyyy", "dd/MM/yyyy", "yyyy-MM-dd"]
@@ -52,7 +52,15 @@ def normalise_text(c) -> Column:
 
 
 def finite_or_null(x: Column) -> Column:
-    return F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(x)
+    """``x`` when it is finite (NaN and ±Infinity compare false)."""
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
+
+
+def plain_text_number(c) -> Column:
+    """Text → double when it is a plain decimal number, else null; may be
+    ±Infinity on overflow. The text is referenced once, so the expression
+    stays small when Catalyst inlines it into pushed-down filters."""
+    return F.regexp_extract(col_(c), PLAIN_NUMBER, 0).try_cast("double")
 
 
 def plain_number(c) -> Column:
@@ -61,16 +69,19 @@ def plain_number(c) -> Column:
     ``try_cast`` alone would accept ``1d``, ``NaN`` or ``Infinity``; the
     pattern guard rejects them.
     """
-    c = col_(c)
-    x = F.when(c.rlike(PLAIN_NUMBER), c.try_cast("double"))
-    return finite_or_null(x)
+    return finite_or_null(plain_text_number(c))
 
 
 def in_range(x: Column, lo: float, hi: float) -> Column:
-    """``x`` when ``lo < x <= hi`` else null."""
+    """``x`` when ``lo < x <= hi`` else null (NaN and infinities fall out)."""
     return F.when((x > F.lit(lo)) & (x <= F.lit(hi)), x)
 
 
+def in_range_number(c, lo: float, hi: float) -> Column:
+    """A plain decimal number within (lo, hi], else null."""
+    return in_range(plain_text_number(c), lo, hi)
+
+
 def parse_order_date(c) -> Column:
     """Day-first order date → timestamp_ntz at midnight, null when no format
     gives a real calendar date."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercube.functions import columns as C
+from ordercube.session import spread
 from ordercube.sources.tables import ORDER_FIELDS, RAW_ORDER_COLUMNS
 
 # Order fields that become doubles.
@@ -33,14 +34,23 @@ CLEAN_COLUMNS = [
 
 
 def normalise(raw: DataFrame) -> DataFrame:
-    """Trim every text column and turn null tokens into nulls."""
+    """Trim every text column and turn null tokens into nulls.
+
+    Rows are keyed by the normalised order code from here on: a narrow
+    input is spread by it, so the de-duplication and the latest-version
+    pick that follow find their rows already partitioned.
+    """
+    types = dict(raw.dtypes)
+    key = spread(raw.select(C.normalise_text("order_code").alias("_key"), *raw.columns), "_key")
     cols = []
     for name in RAW_ORDER_COLUMNS:
-        if dict(raw.dtypes)[name] == "string":
+        if name == "order_code":
+            cols.append(F.col("_key").alias(name))
+        elif types[name] == "string":
             cols.append(C.normalise_text(name).alias(name))
         else:
             cols.append(F.col(name))
-    return raw.select(*cols)
+    return key.select(*cols)
 
 
 def coerce(norm: DataFrame) -> DataFrame:
@@ -115,9 +125,9 @@ def _clean_exprs():
         if name == "order_ts":
             out.append(C.parse_order_date("order_date"))
         elif name == "time_taken_min":
-            out.append(C.in_range(C.plain_number(name), *TIME_RANGE))
+            out.append(C.in_range_number(name, *TIME_RANGE))
         elif name == "distance_km":
-            out.append(C.in_range(C.plain_number(name), *DISTANCE_RANGE))
+            out.append(C.in_range_number(name, *DISTANCE_RANGE))
         elif name in NUMERIC_FIELDS:
             out.append(C.plain_number(name))
         else:
@@ -165,6 +175,7 @@ def raw_profile(raw: DataFrame) -> DataFrame:
     """
     cols = RAW_ORDER_COLUMNS
     dtypes = dict(raw.dtypes)
+    raw = spread(raw)
     as_text = raw.select(*[F.col(c).cast("string").alias(c) for c in cols])
     long = as_text.unpivot([], cols, "column_name", "value")
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
@@ -201,6 +212,7 @@ def data_quality(raw: DataFrame) -> DataFrame:
     """
     cols = VALUE_FIELDS
     k = len(cols)
+    raw = spread(raw)
     parsed = {c: C.plain_number(C.strip_text(c)) for c in cols}
     aggs = [F.count(F.lit(1)).alias("n"),
             sum((F.count_if(F.col(c).isNull()) for c in cols), F.lit(0)).alias("null_cells")]

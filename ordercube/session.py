@@ -82,3 +82,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def env_or(name: str, default: str) -> str:
     return os.environ.get(name) or default
+
+
+def spread(df, *keys: str):
+    """Give a narrow scan enough tasks.
+
+    A landed table stored as a few large row groups reads as a handful of
+    tasks, which would run all per-row cleaning on one or two cores. When the
+    plan has fewer partitions than the cluster's default parallelism, rows
+    are spread over ``spark.sql.shuffle.partitions`` — hash-partitioned by
+    ``keys`` when given, so a later group-by, window or de-duplication on
+    those keys reuses the partitioning instead of shuffling again. Wide
+    inputs (many files) pass through unchanged.
+    """
+    if df.isStreaming:
+        return df
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", str(target)))
+    return df.repartition(max(n, target), *keys) if keys else df.repartition(max(n, target))

@@ -103,7 +103,7 @@ def sla_window_counts(spark: SparkSession, base: str, sla: float = C.DEFAULT_SLA
 def hourly_delay_windows(spark: SparkSession, base: str, threshold: float = C.DELAY_THRESHOLD) -> DataFrame:
     """Records received, timed and delayed per one-hour window of landed_at."""
     root = stream_dir(spark, "hourly-delay", base)
-    t = C.in_range(C.plain_number(C.normalise_text("time_taken_min")), *TIME_RANGE)
+    t = C.in_range_number(C.strip_text("time_taken_min"), *TIME_RANGE)
     # watermarks need a session-zone timestamp; windows are cast back below
     agg = (order_stream(spark, base)
            .select(F.col("landed_at").cast("timestamp").alias("event_at"), t.alias("t"))
