@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.ml.clustering import BisectingKMeans, KMeans
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,20 +121,13 @@ def clustering_comparison(spark: SparkSession, base: str, n: int = 4000) -> Data
     data = CU.with_vector(z).cache()
     size = data.count()
     rows = []
-    for name, est in (("kmeans", None), ("hierarchical", BisectingKMeans(k=4, seed=42))):
-        t0 = time.time()
-        if est is None:
-            best = None
-            for s in range(10):
-                m = KMeans(k=4, seed=42 + s, maxIter=300, tol=1e-12).fit(data)
-                if best is None or m.summary.trainingCost < best.summary.trainingCost:
-                    best = m
-            model = best
-        else:
-            model = est.fit(data)
-        pred = model.transform(data).select(*CU.CLUSTER_FEATURES, F.col("prediction").alias("cluster")).toPandas()
-        rt = time.time() - t0
-        rows.append(_indices_row(name, size, pred, 0.0, rt))
+    t0 = time.time()
+    pred = CU.kmeans(z, k=4).select(*CU.CLUSTER_FEATURES, "cluster").toPandas()
+    rows.append(_indices_row("kmeans", size, pred, 0.0, time.time() - t0))
+    t0 = time.time()
+    model = BisectingKMeans(k=4, seed=42).fit(data)
+    pred = model.transform(data).select(*CU.CLUSTER_FEATURES, F.col("prediction").alias("cluster")).toPandas()
+    rows.append(_indices_row("hierarchical", size, pred, 0.0, time.time() - t0))
     t0 = time.time()
     pdf = z.toPandas()
     labels = dbscan_local(pdf[CU.CLUSTER_FEATURES].to_numpy(), 0.8, 10)

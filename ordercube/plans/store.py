@@ -42,13 +42,24 @@ def _fingerprint(spark: SparkSession, path: str) -> tuple:
 
 
 def _checkpoint_set(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    """A shared folder exists (or, in local mode, can be made)."""
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+                or spark.sparkContext.master.startswith("local"))
 
 
-def publish(df: DataFrame, path: str) -> str:
+def publish(df: DataFrame, path: str, expected_rows: int | None = None) -> str:
     """Write ``df`` as a Parquet table; readers only see it once the commit
-    (``_SUCCESS``) is complete."""
-    df.write.mode("errorifexists").parquet(path)
+    (``_SUCCESS``) is complete.
+
+    With ``expected_rows`` known, files are capped at an even share of the
+    cluster's parallelism so a small table still reads back as enough tasks
+    (a no-op for large tables, whose write tasks already hold fewer rows).
+    """
+    writer = df.write.mode("errorifexists")
+    if expected_rows:
+        share = -(-expected_rows // df.sparkSession.sparkContext.defaultParallelism)
+        writer = writer.option("maxRecordsPerFile", max(share, 1000))
+    writer.parquet(path)
     return path
 
 
@@ -61,6 +72,7 @@ def orders_for(spark: SparkSession, base: str) -> DataFrame:
     with _LOCK:
         path = _PUBLISHED.get(key)
         if path is None:
-            path = publish(current_orders(spark, base), fresh_dir(spark, "current-orders"))
+            raw_rows = spark.read.parquet(src).count()
+            path = publish(current_orders(spark, base), fresh_dir(spark, "current-orders"), raw_rows)
             _PUBLISHED[key] = path
     return spark.read.parquet(path)
