@@ -7,7 +7,8 @@ import pytest
 from compare import diff_frames
 from conftest import duck_for
 from ordercube.operators import sql as S
-from ordercube.plans import analysis, etl, overview, warehouse
+from ordercube.plans import analysis, etl, listings, mining, overview, scoring, warehouse
+from ordercube.streaming import listings as listing_stream
 from ordercube.streaming import orders as streams
 
 CASES = [
@@ -43,6 +44,17 @@ CASES = [
     ("expected_by_distance", analysis.expected_by_distance),
     ("star_fact_query", warehouse.star_fact_query),
     ("sla_window_stream", streams.sla_window_counts),
+    ("etl_metrics", etl.etl_metrics),
+    ("raw_profile", etl.raw_profile),
+    ("data_quality_score", etl.data_quality_score),
+    ("invalid_value_quarantine", etl.invalid_value_quarantine),
+    ("order_version_conflicts", etl.order_version_conflicts),
+    ("late_factor_shares", analysis.late_factor_shares),
+    ("basket_items", mining.basket_items),
+    ("apriori_itemsets", mining.apriori_itemsets),
+    ("fpgrowth_itemsets", mining.fpgrowth_itemsets),
+    ("overview_insights", overview.overview_insights),
+    ("recommendations", overview.recommendations),
 ]
 
 
@@ -54,6 +66,28 @@ def test_job_matches_sql(spark, sf001, name, job):
     assert diff_frames(got, want) == []
 
 
+def test_rules_match_sql(spark, sf001):
+    got = mining.association_rules(spark, sf001).toPandas()
+    sql = S.over_current_orders(S.chained("apriori_itemsets", "frequent", "association_rules"))
+    want = duck_for(sf001).execute(sql).fetchdf()
+    assert diff_frames(got, want) == []
+
+
+@pytest.mark.parametrize("name,job,sql", [
+    ("listing_pull_rejects", listings.listing_pull_rejects, lambda: S.load("listing_pull_rejects")),
+    ("predict_request_rejects", scoring.predict_request_rejects, lambda: S.load("predict_request_rejects")),
+    ("listings_ingest", listings.listings_ingest, lambda: S.listings_sql("listings_ingest")),
+    ("listings_fresh_pulls", listings.listings_fresh_pulls, lambda: S.listings_sql("listings_fresh_pulls")),
+    ("listings_in_area", listings.listings_in_area, lambda: S.listings_sql("listings_in_area")),
+    ("listings_stream", listing_stream.listings_stream, lambda: S.listings_sql("listings_in_area")),
+])
+def test_landed_jobs_match_sql(spark, sf001, name, job, sql):
+    got = job(spark, sf001).toPandas()
+    want = duck_for(sf001).execute(sql()).fetchdf()
+    assert list(got.columns) == list(want.columns)
+    assert diff_frames(got, want) == []
+
+
 @pytest.mark.parametrize("name,job,select", [
     ("current_orders", etl.orders_upsert_latest, "SELECT * FROM current_orders"),
     ("features", etl.orders_features, "SELECT * FROM features"),
