@@ -59,8 +59,10 @@ def finite_or_null(x: Column) -> Column:
 def plain_text_number(c) -> Column:
     """Text → double when it is a plain decimal number, else null; may be
     ±Infinity on overflow. The text is referenced once, so the expression
-    stays small when Catalyst inlines it into pushed-down filters."""
-    return F.regexp_extract(col_(c), PLAIN_NUMBER, 0).try_cast("double")
+    stays small when Catalyst inlines it into pushed-down filters, and only
+    text the pattern accepted is cast (a failing cast is costly)."""
+    matched = F.regexp_extract(col_(c), PLAIN_NUMBER, 0)
+    return F.when(matched != "", matched.try_cast("double"))
 
 
 def plain_number(c) -> Column:

@@ -175,7 +175,8 @@ def raw_profile(raw: DataFrame) -> DataFrame:
     """
     cols = RAW_ORDER_COLUMNS
     dtypes = dict(raw.dtypes)
-    raw = spread(raw)
+    # spread by the whole row so the repeated-row count reuses the partitioning
+    raw = spread(raw, *cols)
     as_text = raw.select(*[F.col(c).cast("string").alias(c) for c in cols])
     long = as_text.unpivot([], cols, "column_name", "value")
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
@@ -212,7 +213,8 @@ def data_quality(raw: DataFrame) -> DataFrame:
     """
     cols = VALUE_FIELDS
     k = len(cols)
-    raw = spread(raw)
+    # spread by the value columns so the distinct-row count reuses the partitioning
+    raw = spread(raw, *cols)
     parsed = {c: C.plain_number(C.strip_text(c)) for c in cols}
     aggs = [F.count(F.lit(1)).alias("n"),
             sum((F.count_if(F.col(c).isNull()) for c in cols), F.lit(0)).alias("null_cells")]
