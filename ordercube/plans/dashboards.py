@@ -81,7 +81,10 @@ def delivery_analytics_report(spark: SparkSession, base: str, filters: dict | No
 def model_comparison_report(spark: SparkSession, base: str) -> DataFrame:
     """Classifiers, clusterings, itemset miners and outlier detectors in one
     table, cached per landed data set below the checkpoint folder."""
-    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+    from ordercube.plans.store import _fingerprint
+    from ordercube.sources.tables import table_path
+    key = repr((base.rstrip("/"), _fingerprint(spark, table_path(base, "delivery_orders"))))
+    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     path = job_dir(spark, "reports", f"model-comparison-{tag}")
     if path_exists(spark, f"{path}/_SUCCESS"):
         return spark.read.parquet(path)

@@ -58,9 +58,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Version of the layout and meaning of the state jobs keep below the
+# checkpoint root (models, reports, stream checkpoints). Raising it makes
+# every job start from fresh state instead of reusing state written by an
+# incompatible build.
+STATE_VERSION = "2"
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A path below the checkpoint root (not created here)."""
-    return "/".join([checkpoint_root(spark), *parts])
+    return "/".join([checkpoint_root(spark), f"ordercube-v{STATE_VERSION}", *parts])
 
 
 def fresh_dir(spark: SparkSession, prefix: str) -> str:

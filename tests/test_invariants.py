@@ -136,3 +136,26 @@ def test_request_rejects_and_scenarios_cover_all(spark, sf0001):
     accepted = done.select("request_id").distinct().count()
     assert accepted + rej.count() == req.count()
     assert done.where(F.col("distance").isNull()).count() == 0
+
+
+def test_csv_load_matches_python_csv_on_landed_lines(spark, sf0001):
+    """Every kept line equals Python's csv reading of it under its file's header."""
+    import pandas as pd
+    from ordercube.plans.etl import orders_csv_load
+    lines = pd.read_parquet(f"{sf0001}/order_csv_lines.parquet")
+    nulls = {"", "NaN", "nan", "null", "NULL", "None", "NA", "N/A", "n/a", "<NA>"}
+    want = {}
+    for fname, g in lines.groupby("file_name"):
+        width = len(next(csv.reader([g[g.line_no == 1].line.iloc[0]])))
+        for r in g[g.line_no > 1].itertuples():
+            if r.line == "":
+                continue
+            fields = next(csv.reader([r.line]))
+            if len(fields) > width:
+                continue
+            fields += [None] * (width - len(fields))
+            want[(fname, r.line_no)] = [None if v is None or v in nulls else v for v in fields[:22]]
+    got = orders_csv_load(spark, sf0001).toPandas()
+    assert len(got) == len(want)
+    for r in got.itertuples(index=False):
+        assert list(r)[2:] == want[(r.file_name, r.line_no)]
