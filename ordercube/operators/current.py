@@ -15,9 +15,19 @@ from ordercube.operators.features import ORDER_COLUMNS
 
 
 
+# Remaining columns that break ties between versions landed at the same time
+# with the same delivery time, so every run keeps the same row.
+TIE_BREAK = ["distance_km", "source_file", "courier_code", "courier_age", "courier_rating", "rest_lat",
+             "rest_lon", "drop_lat", "drop_lon", "order_date", "time_ordered", "time_picked", "weather",
+             "traffic", "vehicle_condition", "order_type", "vehicle_type", "multiple_deliveries", "festival",
+             "city", "speed_label"]
+
+
 def version_order():
-    """Newest first: later landed_at, then the larger time (null lowest)."""
-    return [F.col("landed_at").desc_nulls_last(), F.col("time_taken_min").desc_nulls_last()]
+    """Newest first: later landed_at, then the larger time (null lowest),
+    then a fixed order over the other columns."""
+    return ([F.col("landed_at").desc_nulls_last(), F.col("time_taken_min").desc_nulls_last()]
+            + [F.col(c).asc_nulls_last() for c in TIE_BREAK])
 
 
 def latest_versions(orders: DataFrame, key: str = "order_code") -> DataFrame:

@@ -70,7 +70,12 @@ features AS (
 current_orders AS (
     SELECT * EXCLUDE (version_rank) FROM (
         SELECT *, row_number() OVER (PARTITION BY order_code
-                                     ORDER BY landed_at DESC NULLS LAST, time_taken_min DESC NULLS LAST) AS version_rank
+                                     ORDER BY landed_at DESC NULLS LAST, time_taken_min DESC NULLS LAST,
+                                              distance_km, source_file, courier_code, courier_age, courier_rating,
+                                              rest_lat, rest_lon, drop_lat, drop_lon, order_date, time_ordered,
+                                              time_picked, weather, traffic, vehicle_condition, order_type,
+                                              vehicle_type, multiple_deliveries, festival, city, speed_label
+                                     ) AS version_rank
         FROM features
     ) WHERE version_rank = 1
 )

@@ -62,7 +62,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 # checkpoint root (models, reports, stream checkpoints). Raising it makes
 # every job start from fresh state instead of reusing state written by an
 # incompatible build.
-STATE_VERSION = "2"
+STATE_VERSION = "3"
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:

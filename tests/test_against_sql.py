@@ -114,11 +114,6 @@ def test_odd_tables_current_orders(spark):
     odd = str(data_dir() / "odd")
     got = current_orders(spark, odd).toPandas()
     want = duck_for(odd).execute(S.over_current_orders("SELECT * FROM current_orders")).fetchdf()
-    # rows tied on (landed_at, time_taken_min) may keep either version, so
-    # the version key is compared everywhere and whole rows only where the
-    # latest version is unique
-    assert diff_frames(got, want, ["order_code", "landed_at", "time_taken_min"]) == []
-    ties = duck_for(odd).execute(S.over_current_orders(
-        "SELECT order_code FROM features GROUP BY order_code, landed_at, time_taken_min HAVING count(*) > 1"
-    )).fetchdf()["order_code"]
-    assert diff_frames(got[~got.order_code.isin(ties)], want[~want.order_code.isin(ties)]) == []
+    # versions tied on (landed_at, time_taken_min) are broken by a fixed
+    # column order, so whole rows must agree
+    assert diff_frames(got, want) == []
