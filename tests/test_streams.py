@@ -34,14 +34,14 @@ def test_ingest_resumes_without_loss_or_double_application(spark, sf0001):
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _land(spark, sf0001, landing, range(0, 2))
     table = streams.ingest_orders(spark, landing, root=state)
-    first = spark.read.parquet(table + "/batch=1").count()
-    assert first > 0
+    from ordercube.plans.etl import read_current
+    first = read_current(spark, table)
+    assert first is not None and first.count() > 0
     # more files land; the job restarts from its checkpoint
     _land(spark, sf0001, landing, range(2, 4))
     streams.ingest_orders(spark, landing, root=state)
     # a restart with nothing new changes nothing
     streams.ingest_orders(spark, landing, root=state)
-    from ordercube.plans.etl import read_current
     got = read_current(spark, table).toPandas()
     want = current_orders(spark, sf0001).toPandas()
     key = ["order_code", "landed_at", "time_taken_min"]
