@@ -72,11 +72,12 @@ def drop_repeated_texts(documents: DataFrame, index: DigestIndex) -> DataFrame:
     The survivors' ids are joined back by (digest, doc_id), so a group of copies
     that holds much of the corpus is spread over all tasks.
     """
-    key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("_id")]
-    kept = index.admit(documents).where("kept").select(F.col("text_sha256").alias("_digest"), *key)
-    return (documents.select("*", F.sha2(text_of(), 256).alias("_digest"), *key)
-            .join(kept, ["_digest", "_id"], "left_semi")
-            .dropDuplicates(["_digest", "_id"]).select(documents.columns))
+    def keyed(rows: DataFrame, digest, *more) -> DataFrame:
+        return rows.select(digest.alias("digest"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("id"), *more)
+
+    kept = keyed(index.admit(documents).where("kept"), F.col("text_sha256"))
+    return (keyed(documents, F.sha2(text_of(), 256), F.struct("*").alias("document"))
+            .join(kept, ["digest", "id"], "left_semi").dropDuplicates(["digest", "id"]).select("document.*"))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,11 +113,11 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS, bits: int = BITS
 
 def write_shards(documents: DataFrame, path: str, shards: int = SHARDS) -> None:
     """Write the documents as one sorted run of files per shard, below ``path``."""
-    placed = shard_documents(documents, shards).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.min(F.struct("shard", "slot")).alias("_at"))
-    (documents.join(placed, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")))
-     .select(*documents.columns, F.col("_at.shard").alias("shard"), F.col("_at.slot").alias("_slot"))
-     .repartitionByRange("shard", "_slot").sortWithinPartitions("shard", "_slot").drop("_slot")
+    placed = (shard_documents(documents, shards).groupBy(F.col("doc_id").alias("placed_id"))
+              .agg(F.min(F.struct("shard", "slot")).alias("at")))
+    rows = documents.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("document"))
+    (rows.join(placed, F.col("id").eqNullSafe(F.col("placed_id"))).select("document", "at")
+     .repartitionByRange("at").sortWithinPartitions("at").select("document.*", F.col("at.shard").alias("shard"))
      .write.partitionBy("shard").parquet(path))
 
 

@@ -145,10 +145,11 @@ def take_mix(documents: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document as many times as the mix takes it, columns
     unchanged. A document of which the mix wants a part comes whole if that part
     is at least half."""
-    copies = (mix_sources(documents, **options).groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.max("copies").alias("_copies")).where("_copies > 0"))
-    return (documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(documents.columns))
+    copies = (mix_sources(documents, **options).groupBy(F.col("doc_id").alias("taken_id"))
+              .agg(F.max("copies").alias("copies")).where("copies > 0"))
+    rows = documents.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("document"))
+    return (rows.join(copies, F.col("id").eqNullSafe(F.col("taken_id")))
+            .select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
