@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ordercube.session import fresh_dir
 
@@ -36,3 +37,14 @@ def keep_table(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def fold(folds: int, column: str = "doc_id") -> Column:
+    """Fold of a document, from 0: CRC-32 of its id as text, modulo ``folds``."""
+    return F.pmod(F.crc32(F.coalesce(F.col(column).cast("string"), F.lit(""))), F.lit(folds)).cast("int")
+
+
+def bounded_sample(rows: DataFrame, label: str, most: int) -> DataFrame:
+    """At most ``most`` rows of each label, numbered from 1 (``turn``) by a hash of doc_id."""
+    turn = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
+    return rows.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= most)

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ordercube.llm.common import read_documents
 from ordercube.llm.text_batches import codes_of, slices, words_of
 
-#: Largest share of characters inside duplicated n-grams, by n, and inside repeated lines.
-MOST_IN_NGRAMS = {5: 0.15, 7: 0.13, 10: 0.10}
+#: Largest share of characters inside n-grams that occurred before in the text, by n, and
+#: inside such lines. One repeated sentence in a short text stays below.
+MOST_IN_NGRAMS = {5: 0.20, 7: 0.18, 10: 0.16}
 MOST_IN_LINES = 0.20
 FEWEST_WORDS = 50
 #: Odd multiplier of the rolling hash.
@@ -88,7 +89,7 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
         if k in MOST_IN_NGRAMS:
             whole = np.flatnonzero(rows[k - 1:] == rows[:windows])
             keys = rolling[whole] ^ (rows[whole].astype(np.uint64) * BASE)
-            inside = _covered(whole[_repeated(keys)], k, size)
+            inside = _covered(whole[pd.Series(keys).duplicated().to_numpy()], k, size)
             share = total(rows, chars * inside) / np.maximum(out["word_chars"], 1)
             out["ngram_share"] = np.maximum(out["ngram_share"], share)
             failed |= share > MOST_IN_NGRAMS[k]
@@ -101,8 +102,8 @@ def quality_rules(documents: DataFrame) -> DataFrame:
     """Measures and verdict for every row, over its whole text.
 
     Too few words, or half of all words in repeated three-word windows, fails a
-    document outright (``base_failed``); the shares of characters in duplicated
-    n-grams (``ngram_share``, the largest of all lengths) and in repeated lines
+    document outright (``base_failed``); the shares of characters in n-grams that
+    occurred before (``ngram_share``, the largest of all lengths) and in lines that did
     (``line_share``) decide on the rest. A null, empty or blank text has no words
     and fails. Rows are judged one by one, so repeated rows get equal answers; an
     empty table gives none; other columns are ignored.
