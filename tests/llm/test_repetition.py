@@ -30,8 +30,8 @@ def test_counts_equal_plain_loops(spark, odd_texts):
 
 def test_verdict_keeps_prose_and_drops_repetition(spark):
     passage = prose(7, 40)
-    texts = [prose(5, 400), passage + "\n" + prose(6, 400) + "\n" + passage, "\n".join([passage] * 2 + [prose(8, 60)]),
-             prose(9, 20000, 5000)]
+    texts = [prose(5, 400), "\n".join([passage, prose(6, 150), passage, passage]), "\n".join([passage] * 2 + [prose(8, 60)]),
+             passage + "\n" + prose(9, 20000, 5000) + "\n" + passage]
     kept = [r["kept"] for r in repetition.quality_rules(table(spark, texts)).orderBy("doc_id").collect()]
     assert kept == [True, False, False, True]
     left = repetition.drop_poor_documents(table(spark, texts))
