@@ -162,3 +162,16 @@ def hour_label(hour) -> Column:
 def as_label(c) -> Column:
     """A dimension value as text; whole numbers print without a decimal."""
     return col_(c).cast("string")
+
+
+def is_json(text) -> Column:
+    """Whether a text is exactly one JSON value by the strict grammar: names and texts
+    in double quotes, and nothing after the value."""
+    text = col_(text)
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.try_parse_json(text).isNotNull() & one, F.lit(False))
+
+
+def is_json_list(text, path: str) -> Column:
+    """Whether a JSON text holds a list at ``path``."""
+    return F.try_variant_get(F.try_parse_json(col_(text)), path, "array<variant>").isNotNull()

@@ -100,16 +100,8 @@ def pivot(orders: DataFrame, rows: str = "vehicle_type", columns: str = "weather
     if metric_name != "count":
         keep = keep.where(F.col("_non_null") > 0)
     kept_cells = cells.join(keep.select("row_label"), "row_label", "left_semi")
-    # The column values become the matrix header, so like Spark's own pivot
-    # they are collected once and capped at spark.sql.pivotMaxValues.
-    cap = int(orders.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
-    col_values = [r[0] for r in kept_cells.select("col_label").distinct().limit(cap + 1).collect()]
-    if len(col_values) > cap:
-        raise ValueError(f"pivot column {columns!r} has more than {cap} values")
-    if not col_values:
-        return orders.sparkSession.createDataFrame(
-            [], "row_label string, col_label string, value double, row_mean double")
-    grid = keep.select("row_label", F.explode(F.array(*[F.lit(v) for v in sorted(col_values)])).alias("col_label"))
+    # Every row meets every column, as the matrix has a cell for each pair.
+    grid = keep.select("row_label").crossJoin(kept_cells.select("col_label").distinct())
     long = (grid.join(kept_cells, ["row_label", "col_label"], "left")
             .select("row_label", "col_label", F.coalesce("value", F.lit(0.0)).alias("value")))
     src = F.col(METRIC_SOURCE[metric_name])

@@ -75,6 +75,18 @@ def insights(summary: DataFrame, correlation: DataFrame) -> DataFrame:
     return union_all([r1, r2, r3, r4, r5]).orderBy("rule_id")
 
 
+def vehicle_gap(summary: DataFrame) -> DataFrame:
+    """The slowest and the fastest vehicle type with their mean times, if there are
+    two and they differ by more than three minutes."""
+    vehicle = _values(summary, "vehicle_type").where(F.col("avg_time").isNotNull())
+    v_hi = _pick(vehicle, [F.desc("avg_time"), F.asc("label")]).select(
+        F.col("label").alias("slow"), F.col("avg_time").alias("value"))
+    v_lo = _pick(vehicle, [F.asc("avg_time"), F.asc("label")]).select(
+        F.col("label").alias("fast"), F.col("avg_time").alias("baseline"))
+    return (v_hi.crossJoin(v_lo).crossJoin(_count(vehicle, "n"))
+            .where((F.col("n") >= 2) & (F.col("value") - F.col("baseline") > 3)))
+
+
 def recommendations(summary: DataFrame, far: DataFrame) -> DataFrame:
     """Recommendations on peak hours, traffic, long distance, vehicle gap and
     weather; a fallback row when no rule fires."""
@@ -99,15 +111,8 @@ def recommendations(summary: DataFrame, far: DataFrame) -> DataFrame:
           .select(F.lit("R8").alias("rule_id"), F.lit(None).cast("string").alias("subject"),
                   F.col("far_delay_rate").alias("value"), F.col("overall_delay_rate").alias("baseline")))
 
-    vehicle = _values(summary, "vehicle_type").where(F.col("avg_time").isNotNull())
-    v_hi = _pick(vehicle, [F.desc("avg_time"), F.asc("label")]).select(
-        F.col("label").alias("slow"), F.col("avg_time").alias("value"))
-    v_lo = _pick(vehicle, [F.asc("avg_time"), F.asc("label")]).select(
-        F.col("label").alias("fast"), F.col("avg_time").alias("baseline"))
-    r9 = (v_hi.crossJoin(v_lo).crossJoin(_count(vehicle, "n"))
-          .where((F.col("n") >= 2) & (F.col("value") - F.col("baseline") > 3))
-          .select(F.lit("R9").alias("rule_id"), F.concat_ws(" over ", "slow", "fast").alias("subject"),
-                  "value", "baseline"))
+    r9 = (vehicle_gap(summary).select(F.lit("R9").alias("rule_id"), F.concat_ws(" over ", "slow", "fast").alias("subject"),
+                                      "value", "baseline"))
 
     weather = _values(summary, "weather")
     r10 = (_pick(weather, [F.desc("rate"), F.asc("label")]).where(F.col("rate") > 0.5)

@@ -89,14 +89,14 @@ def model_comparison_report(spark: SparkSession, base: str) -> DataFrame:
     if path_exists(spark, f"{path}/_SUCCESS"):
         return spark.read.parquet(path)
     clf = scoring.classifier_comparison(spark, base)
-    clu = mining.clustering_comparison(spark, base)
+    clu = mining.partition_clustering_comparison(spark, base)
     mnr = mining.miner_comparison(spark, base)
     agr = mining.detector_agreement(spark, base)
     parts = []
     for m in ["accuracy", "precision", "recall", "f1", "roc_auc", "train_s", "predict_s"]:
         parts.append(_long(clf, "classification", "model", F.lit(m), m))
-    for m in ["n_clusters", "noise_pct", "silhouette", "davies_bouldin", "calinski_harabasz", "runtime_s"]:
-        parts.append(_long(clu, "clustering", "algorithm", F.lit(m), m, "n_points"))
+    for m in ["n_clusters", "within_ss", "silhouette_sq", "davies_bouldin", "calinski_harabasz", "runtime_s"]:
+        parts.append(_long(clu, "clustering", "algorithm", F.lit(m), m, "n"))
     for m in ["itemsets", "n_rules", "avg_support", "avg_confidence", "avg_lift", "runtime_s"]:
         parts.append(_long(mnr, "association", "miner", F.lit(m), m))
     for m in ["flagged_a", "flagged_b", "pct_a", "pct_b", "both", "either", "jaccard"]:

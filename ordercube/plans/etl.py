@@ -8,6 +8,7 @@ mapping. The other jobs expose each stage on its own.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from ordercube.operators import clean as CL
 from ordercube.operators.current import latest_versions, merge_latest, version_conflicts
 from ordercube.operators.features import ORDER_COLUMNS, add_features
 from ordercube.plans.orders import featured_orders
-from ordercube.session import fresh_dir, path_exists
+from ordercube.session import fresh_dir
 from ordercube.sources.csv_lines import load_order_lines, load_report
 from ordercube.sources.tables import ORDER_FIELDS, read_orders, read_table
 
@@ -75,72 +76,91 @@ def _snapshots(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     return sorted(out)
 
 
+def _current_parts(spark: SparkSession, table: str, before: int | None = None) -> dict[str, str]:
+    """Folder of each part in the newest committed state (older than batch ``before``)."""
+    states = [path for i, path in _snapshots(spark, f"{table}/state") if before is None or i < before]
+    return json.loads(spark.read.text(states[-1]).first()[0]) if states else {}
+
+
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest committed snapshot of a current-orders table, if any."""
-    snaps = _snapshots(spark, table)
-    return spark.read.parquet(snaps[-1][1]) if snaps else None
+    """The newest committed state of a current-orders table, if any."""
+    parts = _current_parts(spark, table.rstrip("/"))
+    return spark.read.parquet(*parts.values()).select(*ORDER_COLUMNS) if parts else None
 
 
-def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int) -> str:
+def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, parts: int = 16) -> None:
     """Merge one batch of featured order rows into the table at ``table``.
 
-    Each merge commits a new snapshot ``batch=<id>``: the latest version per
-    order_code over the previous snapshot plus the batch. A batch id that is
-    already committed is skipped, so replaying a batch (after a restart) is a
-    no-op; the version rule makes re-merging the same rows harmless anyway.
+    The table is split into ``parts`` by a hash of order_code, and only the parts
+    that the batch touches are written again: the latest version per order_code
+    over the held part plus the batch. A small state file that names each part's
+    folder is written last and commits the merge. A batch id that is already
+    committed is skipped, so replaying a batch after a restart is a no-op; the
+    version rule makes merging the same rows again harmless anyway. ``parts``
+    stays as it is for the life of a table; a part should fit one task.
     """
-    snaps = _snapshots(spark, table)
-    if any(i == batch_id for i, _ in snaps):
-        return dict(snaps)[batch_id]
-    prior = [s for s in snaps if s[0] < batch_id]
-    rows = batch.select(*ORDER_COLUMNS)
-    merged = merge_latest(spark.read.parquet(prior[-1][1]), rows) if prior else latest_versions(rows)
-    path = f"{table.rstrip('/')}/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(path)
-    return path
+    table = table.rstrip("/")
+    if any(i == batch_id for i, _ in _snapshots(spark, f"{table}/state")):
+        return
+    held = _current_parts(spark, table, before=batch_id)
+    number = F.pmod(F.hash("order_code"), F.lit(parts))
+    rows = batch.select(*ORDER_COLUMNS, number.alias("part")).persist()
+    touched = [str(r["part"]) for r in rows.select("part").distinct().collect()]
+    merged = latest_versions(rows)
+    if old := [held[p] for p in touched if p in held]:
+        merged = merge_latest(spark.read.parquet(*old).select(*ORDER_COLUMNS).withColumn("part", number), rows)
+    data = f"{table}/data/batch={batch_id}"
+    merged.repartition("part").write.mode("overwrite").partitionBy("part").parquet(data)
+    rows.unpersist()
+    state = json.dumps(held | {p: f"{data}/part={p}" for p in touched})
+    spark.createDataFrame([(state,)], "value string").coalesce(1).write.mode("overwrite").text(f"{table}/state/batch={batch_id}")
 
 
 def orders_upsert_latest(spark: SparkSession, base: str) -> DataFrame:
-    """Merge all landed order records, in landed-day batches, into a fresh
-    current-orders table and return the final table."""
-    table = fresh_dir(spark, "current-orders-table")
-    featured = featured_orders(spark, base).withColumn("_batch", F.date_format("landed_at", "yyyyMM").cast("int"))
-    batch_ids = [r[0] for r in featured.select("_batch").distinct().orderBy("_batch").collect()]
-    for b in batch_ids:
-        batch = featured.where(F.col("_batch").eqNullSafe(b)) if b is not None else featured.where(F.col("_batch").isNull())
-        upsert_batch(spark, table, batch.drop("_batch"), 0 if b is None else b)
+    """Merge all landed order records, one landed month after the other, into a fresh
+    current-orders table and return the final table. Records are cleaned once."""
+    table, landed = fresh_dir(spark, "current-orders-table"), fresh_dir(spark, "landed-months")
+    (featured_orders(spark, base).withColumn("month", F.coalesce(F.date_format("landed_at", "yyyyMM").cast("int"), F.lit(0)))
+     .write.partitionBy("month").parquet(landed))
+    featured = spark.read.parquet(landed)
+    for month in sorted(r["month"] for r in featured.select("month").distinct().collect()):
+        upsert_batch(spark, table, featured.where(F.col("month") == month), month)
     current = read_current(spark, table)
-    if current is None:
-        return spark.createDataFrame([], featured.drop("_batch").schema)
-    return current
+    return featured.drop("month") if current is None else current
 
 
 def boot_etl(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Profile, clean, enrich and publish the canonical orders table.
 
-    The table is written to a new folder and only then announced by a small
-    manifest (``_PUBLISHED``) next to it, holding the ETL metrics row, the
-    raw profile and the column mapping; a failed run leaves no manifest and
-    readers keep using the previous table.
+    Every run writes a new version below ``target``: first the table, then its
+    manifest with the ETL metrics row, the raw profile and the column mapping. A
+    version counts once its manifest is complete, so a failed run publishes nothing
+    and readers (``read_published``) keep the version before it.
     """
     raw = read_orders(spark, base)
-    target = target or fresh_dir(spark, "orders-table")
-    featured = add_features(CL.clean_orders(raw))
-    data_path = f"{target.rstrip('/')}/data"
-    if not path_exists(spark, f"{data_path}/_SUCCESS"):
-        featured.write.mode("overwrite").parquet(data_path)
-    metrics = CL.etl_metrics(raw).first().asDict()
-    profile = [r.asDict() for r in CL.raw_profile(raw).collect()]
+    target = (target or fresh_dir(spark, "orders-table")).rstrip("/")
+    version = max((n for n, _ in _snapshots(spark, f"{target}/manifest")), default=-1) + 1
+    data = f"{target}/data/{version}-{uuid.uuid4().hex[:8]}"
+    add_features(CL.clean_orders(raw)).write.parquet(data)
     manifest = {
-        "data": data_path,
-        "etl_metrics": metrics,
-        "raw_profile": profile,
+        "data": data,
+        "etl_metrics": CL.etl_metrics(raw).first().asDict(),
+        "raw_profile": [r.asDict() for r in CL.raw_profile(raw).collect()],
         "column_mapping": {f: f for f in ORDER_FIELDS},
     }
-    text = json.dumps(manifest, default=str, indent=1)
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{target.rstrip('/')}/_PUBLISHED")
-    return spark.read.parquet(data_path)
+    text = json.dumps(manifest, default=str, indent=None)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{target}/manifest/batch={version}")
+    return read_published(spark, target)
+
+
+def published_manifest(spark: SparkSession, target: str) -> dict:
+    """The newest manifest of an orders table."""
+    return json.loads(spark.read.text(_snapshots(spark, f"{target.rstrip('/')}/manifest")[-1][1]).first()[0])
+
+
+def read_published(spark: SparkSession, target: str) -> DataFrame:
+    """The newest published version of an orders table."""
+    return spark.read.parquet(published_manifest(spark, target)["data"])
 
 
 def orders_boot_etl(spark: SparkSession, base: str) -> DataFrame:

@@ -3,9 +3,6 @@ indices, outlier detectors and the algorithm-comparison report."""
 
 from __future__ import annotations
 
-import time
-
-from pyspark.ml.clustering import BisectingKMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,20 +53,19 @@ def cluster_profiles(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
     return CU.profiles(_assignments(spark, base, k), orders)
 
 
-SILHOUETTE_SAMPLE = 4000
+def partition_clustering_comparison(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
+    """k-means beside bisecting k-means over all orders."""
+    orders = orders_for(spark, base)
+    if orders.count() < 5 * k:
+        return spark.createDataFrame([], CU.PARTITION_SCHEMA)
+    return CU.compare_partitions(CU.standardise(orders), k)
 
 
-def cluster_indices(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
-    """Davies–Bouldin and Calinski–Harabasz over all orders; the exact
-    Euclidean silhouette (all pairwise distances) over a seeded sample of at
-    most 4 000 orders."""
-    assigned = _assignments(spark, base, k).cache()
-    idx = CU.dispersion_indices(assigned)
-    sample = hash_sample(assigned, SILHOUETTE_SAMPLE).toPandas()
-    sil = CU.silhouette(sample[CU.CLUSTER_FEATURES].to_numpy(), sample["cluster"].to_numpy())
-    assigned.unpersist()
-    return spark.createDataFrame([(idx["k"], idx["n"], sil, idx["davies_bouldin"], idx["calinski_harabasz"])],
-                                 "k int, n bigint, silhouette double, davies_bouldin double, calinski_harabasz double")
+def cluster_scatter_sample(spark: SparkSession, base: str, k: int = 4, size: int = 600, seed: int = 42) -> DataFrame:
+    """Distance, time and cluster of a seeded sample of orders, for a scatter plot."""
+    drawn = hash_sample(kmeans_clusters(spark, base, k), size, seed)
+    return (drawn.join(orders_for(spark, base), "order_code")
+            .select("order_code", "distance_km", "time_taken_min", "cluster"))
 
 
 def experiment_samples(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
@@ -108,55 +104,3 @@ def lof_outliers(spark: SparkSession, base: str) -> DataFrame:
 def detector_agreement(spark: SparkSession, base: str) -> DataFrame:
     n = orders_for(spark, base).count()
     return OU.agreement(n, _iforest_flags(spark, base), _lof_flags(spark, base), spark)
-
-
-def clustering_comparison(spark: SparkSession, base: str, n: int = 4000) -> DataFrame:
-    """k-means, bisecting k-means (the hierarchical method) and DBSCAN-like
-    density grouping on one seeded standardised sample."""
-    from ordercube.operators.mining.density import dbscan_local
-    orders = orders_for(spark, base)
-    complete = orders.where(F.greatest(*[F.col(c).isNull() for c in CU.CLUSTER_FEATURES]) == F.lit(False))
-    sample = hash_sample(complete, n)
-    z = CU.standardise(sample, impute=False).cache()
-    data = CU.with_vector(z).cache()
-    size = data.count()
-    rows = []
-    t0 = time.time()
-    pred = CU.kmeans(z, k=4).select(*CU.CLUSTER_FEATURES, "cluster").toPandas()
-    rows.append(_indices_row("kmeans", size, pred, 0.0, time.time() - t0))
-    t0 = time.time()
-    model = BisectingKMeans(k=4, seed=42).fit(data)
-    pred = model.transform(data).select(*CU.CLUSTER_FEATURES, F.col("prediction").alias("cluster")).toPandas()
-    rows.append(_indices_row("hierarchical", size, pred, 0.0, time.time() - t0))
-    t0 = time.time()
-    pdf = z.toPandas()
-    labels = dbscan_local(pdf[CU.CLUSTER_FEATURES].to_numpy(), 0.8, 10)
-    pdf["cluster"] = labels
-    rt = time.time() - t0
-    noise = float((labels < 0).mean() * 100.0) if len(labels) else 0.0
-    rows.append(_indices_row("dbscan", size, pdf[pdf["cluster"] >= 0], noise, rt))
-    return spark.createDataFrame(rows, "algorithm string, n_points bigint, n_clusters int, noise_pct double, "
-                                       "silhouette double, davies_bouldin double, calinski_harabasz double, "
-                                       "runtime_s double")
-
-
-def _indices_row(name, size, pred, noise, rt):
-    import numpy as np
-    x = pred[CU.CLUSTER_FEATURES].to_numpy(dtype=float)
-    y = pred["cluster"].to_numpy()
-    labels = np.unique(y)
-    k = len(labels)
-    sil = db = ch = None
-    if k >= 2:
-        sil = CU.silhouette(x, y)
-        cents = np.array([x[y == u].mean(axis=0) for u in labels])
-        s = np.array([np.sqrt(((x[y == u] - cents[i]) ** 2).sum(1)).mean() for i, u in enumerate(labels)])
-        dd = np.sqrt(((cents[:, None] - cents[None]) ** 2).sum(-1))
-        r = (s[:, None] + s[None]) / np.where(dd > 0, dd, np.inf)
-        np.fill_diagonal(r, -np.inf)
-        db = float(r.max(axis=1).mean())
-        mu = x.mean(axis=0)
-        between = sum((y == u).sum() * ((cents[i] - mu) ** 2).sum() for i, u in enumerate(labels))
-        within = sum(((x[y == u] - cents[i]) ** 2).sum() for i, u in enumerate(labels))
-        ch = float((between / (k - 1)) / (within / (len(x) - k))) if within > 0 and len(x) > k else None
-    return (name, int(size), int(k), float(noise), sil, db, ch, float(rt))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordercube.operators import advice
 from ordercube.operators import aggregates as A
 from ordercube.operators import rules as R
 from ordercube.plans.store import orders_for
@@ -91,6 +92,14 @@ def overview_insights(spark: SparkSession, base: str) -> DataFrame:
     return R.insights(A.dimension_summary(orders), A.distance_time_correlation(orders))
 
 
+def advice_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Title, evidence, action and expected impact of every rule that fires."""
+    orders = orders_for(spark, base)
+    summary = A.dimension_summary(orders)
+    return advice.advice_texts(R.insights(summary, A.distance_time_correlation(orders)),
+                               R.recommendations(summary, A.far_distance_delay(orders)), R.vehicle_gap(summary))
+
+
 def recommendations(spark: SparkSession, base: str) -> DataFrame:
     orders = orders_for(spark, base)
     return R.recommendations(A.dimension_summary(orders), A.far_distance_delay(orders))

@@ -3,10 +3,8 @@
 Each file's first line is its header. Header names are resolved to the 22
 order fields case-insensitively (blanks and quotes removed); a name that no
 spelling matches keeps its position in the standard field order. Data
-lines are split with Spark's CSV parser (double quotes, doubled quotes
-inside quotes); the field count comes from the commas outside quotes, so a
-trailing empty field still counts. Lines with more fields than their
-header are dropped, shorter lines are padded with nulls.
+lines are split by one rule, whatever their width. Lines with more fields
+than their header are dropped, shorter lines are padded with nulls.
 """
 
 from __future__ import annotations
@@ -46,31 +44,31 @@ HEADER_SPELLINGS = {
 # Field texts read as missing values.
 CSV_NULL_TOKENS = ["", "NaN", "nan", "null", "NULL", "None", "NA", "N/A", "n/a", "<NA>"]
 
-# Widest line parsed; longer lines have more fields than any header and are
-# dropped by the field count anyway.
-MAX_FIELDS = 64
+# A field with the comma before it. A field is quoted only if it starts with a
+# quote; then it holds commas, a doubled quote is one quote, a missing closing quote
+# is at the end of the line, and text after the closing quote belongs to the field.
+# Elsewhere a quote is an ordinary character.
+_FIELD = r',(?:"(?:[^"]++|"")*+(?:"[^,]*+|$)|[^,]*+)'
+_QUOTED = r'^"((?:[^"]++|"")*+)"?'
 
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE",
-                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+def split_fields(line) -> Column:
+    """The fields of a line as an array of text, as many as it has."""
+    line = F.col(line) if isinstance(line, str) else line
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(0))
 
-def _csv_schema(n: int) -> str:
-    return ", ".join(f"f{i} string" for i in range(n))
-
+    def value(field: Column) -> Column:
+        text = F.substr(field, F.lit(2))
+        inner = F.regexp_extract(text, _QUOTED, 1)
+        rest = F.regexp_replace(text, _QUOTED, "")
+        return F.when(F.startswith(text, F.lit('"')), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(text)
 
-def field_count(line) -> Column:
-    """Number of fields of a CSV line: commas outside double quotes, plus one
-    (an unclosed quote runs to the end of the line)."""
-    line = F.col(line) if isinstance(line, str) else line
-    unquoted = F.regexp_replace(line, r'"([^"]|"")*("|$)', "")
-    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
+    return F.transform(fields, value)
 
 
-def split_fields(line) -> Column:
-    """The fields of a line as an array of text (empty fields null)."""
-    line = F.col(line) if isinstance(line, str) else line
-    parsed = F.from_csv(line, _csv_schema(MAX_FIELDS), _CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+def field_count(line) -> Column:
+    """Number of fields of a CSV line."""
+    return F.size(split_fields(line))
 
 
 def _spelling_map() -> Column:
@@ -89,7 +87,7 @@ def resolve_headers(lines: DataFrame) -> DataFrame:
     spelled = _spelling_map()
     names = F.transform(F.slice("names", 1, F.col("width")),
                         lambda n: F.lower(F.btrim(F.replace(n, F.lit('"'), F.lit("")))))
-    resolved = F.transform(names, lambda n, i: F.coalesce(spelled[n], F.lit(ORDER_FIELDS)[i]))
+    resolved = F.transform(names, lambda n, i: F.coalesce(spelled[n], F.get(F.lit(ORDER_FIELDS), i)))
     hdr = hdr.select("file_name", "width", resolved.alias("fields"))
     return hdr.select("file_name", "width", *[
         F.array_position("fields", f).cast("int").alias(f"pos_{f}") for f in ORDER_FIELDS])

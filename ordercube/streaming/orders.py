@@ -15,36 +15,30 @@ scheduler can restart them at any time.
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordercube.functions import columns as C
 from ordercube.operators.clean import TIME_RANGE, clean_orders
 from ordercube.operators.features import ORDER_COLUMNS, add_features
 from ordercube.plans.etl import _snapshots, read_current, upsert_batch
-from ordercube.session import job_dir
+from ordercube.session import fresh_dir
 from ordercube.sources.tables import RAW_ORDER_SCHEMA
 
 
-def stream_dir(spark: SparkSession, name: str, base: str) -> str:
-    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    return job_dir(spark, "streams", f"{name}-{tag}")
-
-
-def order_stream(spark: SparkSession, base: str, files_per_batch: int = 1,
-                 pattern: str = "delivery_orders*.parquet") -> DataFrame:
-    """Order records as they land in the folder ``base`` (files matching
-    ``pattern``), read with the raw schema, ``files_per_batch`` per batch."""
-    return (spark.readStream.schema(RAW_ORDER_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", pattern).parquet(base))
+def order_stream(spark: SparkSession, base: str, pattern: str = "delivery_orders*.parquet") -> DataFrame:
+    """Order records as they land below ``base``, read with the raw schema.
+    ``pattern`` matches single files and table folders of many part files alike.
+    Each start takes all that has landed as one batch, as the part files of a table
+    are in no order and event-time state must not see them one by one."""
+    return spark.readStream.schema(RAW_ORDER_SCHEMA).parquet(f"{base.rstrip('/')}/{pattern}")
 
 
 def ingest_orders(spark: SparkSession, base: str, root: str | None = None) -> str:
     """Run the ingest until all landed records are merged; returns the
-    current-orders table folder."""
-    root = root or stream_dir(spark, "orders-ingest", base)
+    current-orders table folder. A scheduler passes the same ``root`` at every
+    start, so the ingest goes on where it stopped; without one it starts anew."""
+    root = root or fresh_dir(spark, "orders-ingest")
     table = f"{root}/current"
     featured = add_features(clean_orders(order_stream(spark, base), dedup=False))
 
@@ -73,22 +67,23 @@ def sla_counts(current: DataFrame, sla: float = C.DEFAULT_SLA) -> DataFrame:
             .groupBy("order_day", "band").agg(F.count(F.lit(1)).cast("bigint").alias("orders")))
 
 
-def sla_window_counts(spark: SparkSession, base: str, sla: float = C.DEFAULT_SLA) -> DataFrame:
+def sla_window_counts(spark: SparkSession, base: str, sla: float = C.DEFAULT_SLA,
+                      root: str | None = None) -> DataFrame:
     """Per-day SLA band counts maintained with the current-orders stream.
 
     Each micro-batch merges into the current table and then rewrites the
     counts snapshot of that batch id from it, so a late correction changes
     the counts of both the band it leaves and the band it enters.
     """
-    root = stream_dir(spark, "sla-windows", base)
+    root = root or fresh_dir(spark, "sla-windows")
     table = f"{root}/current"
     counts_root = f"{root}/counts"
     featured = add_features(clean_orders(order_stream(spark, base), dedup=False))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        path = upsert_batch(s, table, batch, batch_id)
-        sla_counts(s.read.parquet(path), sla).write.mode("overwrite").parquet(f"{counts_root}/batch={batch_id}")
+        upsert_batch(s, table, batch, batch_id)
+        sla_counts(read_current(s, table), sla).write.mode("overwrite").parquet(f"{counts_root}/batch={batch_id}")
 
     q = (featured.writeStream.foreachBatch(merge)
          .option("checkpointLocation", f"{root}/checkpoint")
@@ -100,13 +95,15 @@ def sla_window_counts(spark: SparkSession, base: str, sla: float = C.DEFAULT_SLA
     return spark.read.parquet(snaps[-1][1])
 
 
-def hourly_delay_windows(spark: SparkSession, base: str, threshold: float = C.DELAY_THRESHOLD) -> DataFrame:
-    """Records received, timed and delayed per one-hour window of landed_at."""
-    root = stream_dir(spark, "hourly-delay", base)
+def hourly_delay_windows(spark: SparkSession, base: str, threshold: float = C.DELAY_THRESHOLD,
+                         root: str | None = None) -> DataFrame:
+    """Records received, timed and delayed per one-hour window of landed_at,
+    aligned to whole hours of landed_at whatever the session's time zone."""
+    root = root or fresh_dir(spark, "hourly-delay")
     t = C.in_range_number(C.strip_text("time_taken_min"), *TIME_RANGE)
-    # watermarks need a session-zone timestamp; windows are cast back below
+    # Watermarks need an instant: landed_at is read as UTC, and windows are turned back below.
     agg = (order_stream(spark, base)
-           .select(F.col("landed_at").cast("timestamp").alias("event_at"), t.alias("t"))
+           .select(F.to_timestamp(F.concat(F.col("landed_at").cast("string"), F.lit("Z"))).alias("event_at"), t.alias("t"))
            .withWatermark("event_at", "1 hour")
            .groupBy(F.window("event_at", "1 hour"))
            .agg(F.count(F.lit(1)).cast("bigint").alias("received"),
@@ -128,8 +125,8 @@ def hourly_delay_windows(spark: SparkSession, base: str, threshold: float = C.DE
         return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, received bigint, "
                                          "timed bigint, delayed bigint, avg_time double")
     rows = spark.read.parquet(*[p for _, p in snaps])
-    from pyspark.sql import Window
     w = Window.partitionBy("window_start").orderBy(F.desc("batch_id"))
     return (rows.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-            .select(F.col("window_start").cast("timestamp_ntz"), F.col("window_end").cast("timestamp_ntz"),
+            .select(*(F.expr(f"timestamp_ntz'1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds({c}))").alias(c)
+                      for c in ("window_start", "window_end")),
                     "received", "timed", "delayed", "avg_time"))

@@ -128,6 +128,31 @@ def test_fresh_pulls_are_spaced(spark, sf0001):
         assert (gaps >= 900).all()
 
 
+def test_fresh_pulls_equal_a_sequential_scan(spark):
+    """Areas pulled every few minutes for weeks, with breaks and ties, in one run and continued in a second."""
+    import datetime as dt
+    from ordercube.operators.listings import fresh_pulls
+    rng = np.random.default_rng(4)
+    rows, start = [], dt.datetime(2026, 1, 30, 23, 50)
+    for area, step in (("a", 60), ("b", 400), ("c", 20000)):
+        t = start
+        for _ in range(4000 if area != "c" else 200):
+            t += dt.timedelta(seconds=int(rng.integers(0, 2 * step)))
+            rows.append((len(rows), area, t))
+    kept, last = [], {}
+    for pull, area, t in sorted(rows, key=lambda r: (r[2], r[0])):
+        if area not in last or (t - last[area]).total_seconds() >= 900:
+            kept.append(pull)
+            last[area] = t
+    pulls = spark.createDataFrame(rows, "pull_id long, area_id string, fetched_at timestamp_ntz")
+    assert sorted(r[0] for r in fresh_pulls(pulls).collect()) == sorted(kept)
+    cut = F.lit(start + dt.timedelta(days=1, hours=7)).cast("timestamp_ntz")
+    early = pulls.join(fresh_pulls(pulls.where(F.col("fetched_at") < cut)), "pull_id").cache()
+    state = early.groupBy("area_id").agg(F.max("fetched_at").alias("last_accepted"))
+    later = fresh_pulls(pulls.where(F.col("fetched_at") >= cut), state)
+    assert sorted(r[0] for r in early.select("pull_id").union(later).collect()) == sorted(kept)
+
+
 def test_request_rejects_and_scenarios_cover_all(spark, sf0001):
     from ordercube.sources.tables import read_table
     req = read_table(spark, sf0001, "predict_requests")

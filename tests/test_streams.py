@@ -46,3 +46,31 @@ def test_ingest_resumes_without_loss_or_double_application(spark, sf0001):
     want = current_orders(spark, sf0001).toPandas()
     key = ["order_code", "landed_at", "time_taken_min"]
     assert diff_frames(got, want, key) == []
+
+
+def test_table_folders_and_single_files_give_the_batch_result(spark, sf0001):
+    """A table stored as a folder of part files is read like one stored as a file, in any time zone."""
+    from conftest import duck_for
+    from ordercube.operators import sql as S
+    from ordercube.plans import listings
+    from ordercube.sources.tables import read_table
+    from ordercube.streaming import listings as listing_stream
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for table in ("delivery_orders", "listing_pulls", "service_areas"):
+        order = {"delivery_orders": "landed_at", "listing_pulls": "fetched_at"}.get(table)
+        rows = read_table(spark, sf0001, table)
+        (rows.repartitionByRange(3, order) if order else rows).write.parquet(f"{landing}/{table}.parquet")
+    current = current_orders(spark, sf0001).toPandas()
+    assert diff_frames(streams.current_from_stream(spark, landing).toPandas(), current) == []
+    bands = streams.sla_window_counts(spark, landing).toPandas()
+    assert diff_frames(bands, streams.sla_window_counts(spark, sf0001).toPandas()) == [] and len(bands)
+    live = listing_stream.listings_stream(spark, landing).toPandas()
+    assert diff_frames(live, listings.listings_in_area(spark, sf0001).toPandas()) == [] and len(live)
+    rejected = listing_stream.listings_quarantine(spark, landing).toPandas()
+    assert diff_frames(rejected, listings.listing_pull_rejects(spark, sf0001).toPandas()) == [] and len(rejected)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        windows = streams.hourly_delay_windows(spark, landing).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert diff_frames(windows, duck_for(sf0001).execute(S.load("hourly_delay_stream")).fetchdf()) == []
