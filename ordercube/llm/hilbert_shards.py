@@ -11,15 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ordercube.llm.common import keep_table, read_documents, text_of
+from ordercube.operators.ordering import positions
 
 SHARDS = 8
 #: Bits of each dimension's grid coordinate.
 BITS = 5
-#: Rows that one partition can number.
-PARTITION_BITS = 33
 
 
 def hilbert_index(coordinates: list[Column], bits: int = BITS) -> Column:
@@ -60,27 +58,12 @@ def hilbert_index(coordinates: list[Column], bits: int = BITS) -> Column:
     return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0), F.lit(-1)), start, step, lambda s: s["index"])
 
 
-def positions(df: DataFrame, *order: str) -> DataFrame:
-    """``df`` with ``position``: each row's exact place, from 0, in the order of the
-    given columns over the whole table. Rows are range-partitioned and numbered
-    where they lie; only the partitions' row counts are added up in one place."""
-    laid = keep_table(df.repartitionByRange(*order).sortWithinPartitions(*order)
-                      .withColumn("_at", F.monotonically_increasing_id()), "curve-order")
-    part = F.shiftright("_at", PARTITION_BITS)
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (laid.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows"))
-              .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")))
-    return (laid.withColumn("_part", part).join(starts, "_part")
-            .withColumn("position", F.col("_start") + F.col("_at").bitwiseAND(F.lit((1 << PARTITION_BITS) - 1)))
-            .drop("_at", "_part", "_start"))
-
-
 def grid_codes(df: DataFrame, column: str, bits: int = BITS) -> DataFrame:
     """Grid coordinate of each distinct value of a text column, in value order, so
     that near coordinates are near values."""
     values = positions(df.select(F.col(column).alias("value")).distinct(), "value")
-    return values.select("value", F.floor(F.col("position") * (1 << bits)
-                                          / F.count("*").over(Window.partitionBy())).cast("int").alias(column + "_cell"))
+    step = max(values.count(), 1) / (1 << bits)
+    return values.select("value", F.floor(F.col("position") / step).cast("int").alias(column + "_cell"))
 
 
 def shard_documents(documents: DataFrame, shards: int = SHARDS, bits: int = BITS) -> DataFrame:

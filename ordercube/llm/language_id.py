@@ -51,13 +51,12 @@ def label_texts(models: CharacterModels, languages: list[str], texts: pa.Array)
 
 def _labelled(documents: DataFrame, models: CharacterModels, languages: list[str], *keep: str) -> DataFrame:
     """The ``keep`` columns with the models' answer for every row."""
-    shared = documents.sparkSession.sparkContext.broadcast(models)
     schema = ", ".join([f"{c} {documents.schema[c].dataType.simpleString()}" for c in keep] + [SCORED])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch):
-                found = label_texts(shared.value, languages, texts)
+                found = label_texts(models, languages, texts)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(c) for c in keep] + [pa.array(found[0], pa.string()), *map(pa.array, found[1:])],
                     [*keep, "lang_pred", "score", "cross_entropy"])

@@ -148,10 +148,8 @@ class Model:
 def score_batches(texts: DataFrame, model: Model) -> DataFrame:
     """For each row (doc_id, training, text): token numbers, sums over frequent words, and the
     hashes and numbers of all others."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
+        m = model
         for batch in batches:
             for part, own in slices(batch):
                 n, t = len(own), tokens_of(own)

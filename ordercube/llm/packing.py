@@ -15,7 +15,6 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -43,9 +42,8 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-@cache
 def encoding(path: str):
-    """The byte-level BPE vocabulary in a rank file, loaded once per worker."""
+    """The byte-level BPE vocabulary in a rank file."""
     import tiktoken
 
     with open(path, "rb") as lines:

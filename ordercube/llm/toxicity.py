@@ -48,12 +48,10 @@ def contrast(models: CharacterModels, texts: pa.Array) -> tuple[np.ndarray, np.n
 
 
 def contrasts(rows: DataFrame, models: CharacterModels, keep: str) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(models)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch):
-                yield pa.RecordBatch.from_arrays([part.column(keep), *map(pa.array, contrast(shared.value, texts))],
+                yield pa.RecordBatch.from_arrays([part.column(keep), *map(pa.array, contrast(models, texts))],
                                                  [keep, "whole", "peak"])
 
     kind = rows.schema[keep].dataType.simpleString()
