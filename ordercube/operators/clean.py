@@ -215,13 +215,14 @@ def data_quality(raw: DataFrame) -> DataFrame:
     k = len(cols)
     # spread by the value columns so the distinct-row count reuses the partitioning
     raw = spread(raw, *cols)
-    parsed = {c: C.plain_number(C.strip_text(c)) for c in cols}
-    aggs = [F.count(F.lit(1)).alias("n"),
-            sum((F.count_if(F.col(c).isNull()) for c in cols), F.lit(0)).alias("null_cells")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(parsed[c]).alias(f"p{i}"))
-        aggs.append(F.count_if((parsed[c] > 0) & (parsed[c] < 1000)).alias(f"o{i}"))
-    stats = raw.agg(*aggs)
+    # Each value is parsed once, in a projection of its own.
+    parsed = raw.select(sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0)).alias("nulls"),
+                        *[C.plain_number(C.strip_text(c)).alias(f"v{i}") for i, c in enumerate(cols)])
+    aggs = [F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("nulls"), F.lit(0)).alias("null_cells")]
+    for i in range(k):
+        v = F.col(f"v{i}")
+        aggs += [F.count(v).alias(f"p{i}"), F.count_if((v > 0) & (v < 1000)).alias(f"o{i}")]
+    stats = parsed.agg(*aggs)
     distinct_rows = raw.select(*cols).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
     s = stats.crossJoin(distinct_rows)
     n = F.col("n")

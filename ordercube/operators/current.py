@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercube.operators.features import ORDER_COLUMNS
-
-
 
 # Remaining columns that break ties between versions landed at the same time
 # with the same delivery time, so every run keeps the same row.
@@ -69,7 +66,3 @@ def version_conflicts(featured: DataFrame) -> DataFrame:
             .where(F.col("versions") >= 2)
             .select("order_code", F.col("versions").cast("bigint"), "first_landed", "last_landed",
                     "min_time", "max_time", "kept_time"))
-
-
-def order_columns() -> list[str]:
-    return list(ORDER_COLUMNS)

@@ -1,16 +1,17 @@
 """Delivery star schema: six dimensions with surrogate keys and one fact row
 per order.
 
-Surrogate keys are 64-bit hashes of the natural key (values plus their null
-flags, so nulls compare equal and never collide with a value). Fact rows
-compute the same hash from their own attributes, so building the fact needs
-no join to the dimensions; every dimension is checked for key collisions
-before it is written.
+Each dimension numbers its distinct natural keys, nulls included, and is
+written first; the fact then takes the numbers over by joining on the natural
+keys. Numbers can't collide, however many locations there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Dimension name → (surrogate key column, natural key columns, extra attributes).
@@ -46,30 +47,25 @@ def star_attributes(orders: DataFrame) -> DataFrame:
     )
 
 
-def surrogate_key(cols: list[str]) -> Column:
-    return F.xxhash64(*[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols])
-
-
 def dimension(attrs: DataFrame, name: str) -> DataFrame:
+    """The dimension's distinct natural keys, each with a number of its own. The numbers
+    are given anew by every build, so the result is written before anything refers to it."""
     key, natural, extra = DIMENSIONS[name]
     cols = natural + extra
     return (attrs.select(*cols).dropDuplicates(natural)
-            .select(surrogate_key(natural).alias(key), *cols))
+            .select(F.monotonically_increasing_id().alias(key), *cols))
 
 
-def fact(attrs: DataFrame) -> DataFrame:
-    keys = [surrogate_key(natural).alias(key) for key, natural, _ in DIMENSIONS.values()]
-    return attrs.select("order_code", *keys, *FACT_MEASURES,
+def fact(attrs: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """One row per order with the keys of the written dimensions."""
+    for name, (key, natural, _) in DIMENSIONS.items():
+        own = dimensions[name].select(key, *[F.col(c).alias(f"_{c}") for c in natural])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in natural])
+        attrs = attrs.join(own, same, "left").drop(*[f"_{c}" for c in natural])
+    return attrs.select("order_code", *[key for key, _, _ in DIMENSIONS.values()], *FACT_MEASURES,
                         F.year("order_ts").alias("order_year"), F.month("order_ts").alias("order_month"))
 
 
-def check_unique_keys(dim: DataFrame, key: str) -> None:
-    """Fail the build when two natural keys share a surrogate key."""
-    dup = dim.groupBy(key).count().where("count > 1").limit(1).count()
-    if dup:
-        raise RuntimeError(f"surrogate key collision in {key}; rebuild with a wider key")
-
-
 def catalogue(spark) -> DataFrame:
     """Tables, columns, types, key roles, references and descriptions."""
     from pyspark.sql import types as T
@@ -87,7 +83,7 @@ def catalogue(spark) -> DataFrame:
         fact_pos += 1
         rows.append(("fact_delivery", key, fact_pos, "bigint", "FK", f"{name}.{key}",
                      f"Key of {name}", DESCRIPTIONS["fact_delivery"]))
-        rows.append((name, key, 1, "bigint", "PK", None, "Surrogate key (hash of the natural key)",
+        rows.append((name, key, 1, "bigint", "PK", None, "Surrogate key",
                      DESCRIPTIONS[name]))
         for i, c in enumerate(natural + extra):
             role = "NK" if c in natural else None

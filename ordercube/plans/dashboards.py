@@ -17,8 +17,9 @@ from ordercube.operators import aggregates as A
 from ordercube.operators import filters as FL
 from ordercube.operators import rules as R
 from ordercube.plans import mining, scoring
-from ordercube.plans.store import orders_for
+from ordercube.plans.store import orders_for, table_state
 from ordercube.session import job_dir, path_exists
+from ordercube.sources.tables import table_path
 
 REPORT_SCHEMA = "section string, key string, label string, value double, count bigint"
 
@@ -81,9 +82,7 @@ def delivery_analytics_report(spark: SparkSession, base: str, filters: dict | No
 def model_comparison_report(spark: SparkSession, base: str) -> DataFrame:
     """Classifiers, clusterings, itemset miners and outlier detectors in one
     table, cached per landed data set below the checkpoint folder."""
-    from ordercube.plans.store import _fingerprint
-    from ordercube.sources.tables import table_path
-    key = repr((base.rstrip("/"), _fingerprint(spark, table_path(base, "delivery_orders"))))
+    key = repr((base.rstrip("/"), table_state(spark, table_path(base, "delivery_orders"))))
     tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     path = job_dir(spark, "reports", f"model-comparison-{tag}")
     if path_exists(spark, f"{path}/_SUCCESS"):

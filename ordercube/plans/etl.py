@@ -10,13 +10,14 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordercube.operators import clean as CL
 from ordercube.operators.current import latest_versions, merge_latest, version_conflicts
 from ordercube.operators.features import ORDER_COLUMNS, add_features
 from ordercube.plans.orders import featured_orders
+from ordercube.plans.store import orders_for
 from ordercube.session import fresh_dir
 from ordercube.sources.csv_lines import load_order_lines, load_report
 from ordercube.sources.tables import ORDER_FIELDS, read_orders, read_table
@@ -165,3 +166,28 @@ def read_published(spark: SparkSession, target: str) -> DataFrame:
 
 def orders_boot_etl(spark: SparkSession, base: str) -> DataFrame:
     return boot_etl(spark, base)
+
+
+def orders_backfill_merge(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Add the orders of landed CSV files that the live feed never delivered.
+
+    Of several lines with an order code, the last line of the file with the greatest
+    name counts; orders that the feed delivered stay as they are. Writes the merged
+    table to ``target``/orders and the ETL metrics of the file lines to
+    ``target``/etl_metrics; ``target`` is a new folder.
+    """
+    target = target or fresh_dir(spark, "orders-backfill")
+    # A line has no landing time; until the choice is made, the column carries its line number.
+    number = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("line_no"))
+    lines = orders_csv_load(spark, base).select(*ORDER_FIELDS, F.col("file_name").alias("source_file"), number.alias("landed_at"))
+    CL.etl_metrics(lines).write.parquet(f"{target}/etl_metrics")
+    last = Window.partitionBy("order_code").orderBy(F.desc("source_file"), F.desc("landed_at"))
+    filed = (add_features(CL.clean_orders(lines, dedup=False)).where(F.col("order_code").isNotNull())
+             .withColumn("place", F.row_number().over(last)).where("place = 1")
+             .withColumn("landed_at", F.lit(None).cast("timestamp_ntz")).select(*ORDER_COLUMNS))
+    feed = orders_for(spark, base).select(*ORDER_COLUMNS)
+    merged = (feed.withColumn("origin", F.lit("feed"))
+              .union(filed.join(feed.select("order_code"), "order_code", "left_anti").select(*ORDER_COLUMNS)
+                     .withColumn("origin", F.lit("file"))))
+    merged.write.parquet(f"{target}/orders")
+    return spark.read.parquet(f"{target}/orders")

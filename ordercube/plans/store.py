@@ -5,8 +5,8 @@ versions: one shuffle over all raw records) for each report would repeat the
 heaviest work of the system, so the first job of a session publishes the
 table as Parquet below the shared ``spark.checkpoint.dir`` and later jobs
 read it back with column pruning and filter push-down. The published copy is
-keyed by the landed input files (path, size, modification time), so changed
-input is never served stale. Without a checkpoint folder the jobs fall back
+keyed by the landed table's size, file count and time of change, so changed
+input is not served stale. Without a checkpoint folder the jobs fall back
 to computing current orders inline.
 """
 
@@ -28,17 +28,14 @@ _PUBLISHED: dict[tuple, str] = {}
 PUBLISH_SETTING = "ordercube.orders.publish"
 
 
-def _fingerprint(spark: SparkSession, path: str) -> tuple:
+def table_state(spark: SparkSession, path: str) -> tuple:
+    """Size, number of files and last change of a landed table, from two calls to its
+    file system however many files it has."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    it = fs.listFiles(p, True)
-    parts = []
-    while it.hasNext():
-        st = it.next()
-        parts.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(parts))
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()
 
 
 def _checkpoint_set(spark: SparkSession) -> bool:
@@ -68,7 +65,7 @@ def orders_for(spark: SparkSession, base: str) -> DataFrame:
     if spark.conf.get(PUBLISH_SETTING, "true") == "false" or not _checkpoint_set(spark):
         return current_orders(spark, base)
     src = table_path(base, "delivery_orders")
-    key = (spark.sparkContext.applicationId, src, _fingerprint(spark, src))
+    key = (spark.sparkContext.applicationId, src, table_state(spark, src))
     with _LOCK:
         path = _PUBLISHED.get(key)
         if path is None:

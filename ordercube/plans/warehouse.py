@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercube.operators import warehouse as W
-from ordercube.plans.store import orders_for
+from ordercube.plans.store import orders_for, table_state
 from ordercube.session import fresh_dir
+from ordercube.sources.tables import table_path
 
 
 def build_star(spark: SparkSession, base: str, target: str | None = None) -> str:
@@ -15,16 +16,27 @@ def build_star(spark: SparkSession, base: str, target: str | None = None) -> str
     month) under ``target``; returns the folder."""
     target = (target or fresh_dir(spark, "star")).rstrip("/")
     attrs = W.star_attributes(orders_for(spark, base))
-    for name, (key, _, _) in W.DIMENSIONS.items():
-        dim = W.dimension(attrs, name)
-        path = f"{target}/{name}"
-        dim.write.mode("overwrite").parquet(path)
-        W.check_unique_keys(spark.read.parquet(path), key)
-    (W.fact(attrs).write.mode("overwrite").partitionBy("order_year", "order_month")
+    dimensions = {}
+    for name in W.DIMENSIONS:
+        W.dimension(attrs, name).write.mode("overwrite").parquet(f"{target}/{name}")
+        dimensions[name] = spark.read.parquet(f"{target}/{name}")
+    (W.fact(attrs, dimensions).write.mode("overwrite").partitionBy("order_year", "order_month")
      .parquet(f"{target}/fact_delivery"))
     return target
 
 
+_BUILT: dict[tuple, str] = {}
+
+
+def star_for(spark: SparkSession, base: str) -> str:
+    """Folder of the star built from the landed tables as they are now; built once per
+    session."""
+    key = (spark.sparkContext.applicationId, base, table_state(spark, table_path(base, "delivery_orders")))
+    if key not in _BUILT:
+        _BUILT[key] = build_star(spark, base)
+    return _BUILT[key]
+
+
 def read_fact(spark: SparkSession, target: str) -> DataFrame:
     cols = ["order_code", *[k for k, _, _ in W.DIMENSIONS.values()], *W.FACT_MEASURES]
     return spark.read.parquet(f"{target}/fact_delivery").select(*cols)
@@ -36,7 +48,7 @@ def star_schema_build(spark: SparkSession, base: str) -> DataFrame:
 
 def star_fact_query(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Delay rate and mean time by city and weather from the star tables."""
-    target = target or build_star(spark, base)
+    target = target or star_for(spark, base)
     fact = read_fact(spark, target)
     loc = spark.read.parquet(f"{target}/dim_location").select("location_id", "city")
     wea = spark.read.parquet(f"{target}/dim_weather").select("weather_id", "weather")
@@ -49,7 +61,7 @@ def star_fact_query(spark: SparkSession, base: str, target: str | None = None) -
 
 def schema_catalogue(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Catalogue of the star tables with the row count each build wrote."""
-    target = target or build_star(spark, base)
+    target = target or star_for(spark, base)
     counts = None
     for name in ["fact_delivery", *W.DIMENSIONS]:
         c = spark.read.parquet(f"{target}/{name}").agg(F.count(F.lit(1)).cast("bigint").alias("table_rows"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -75,15 +74,6 @@ def fresh_dir(spark: SparkSession, prefix: str) -> str:
     return job_dir(spark, f"{prefix}-{uuid.uuid4().hex[:12]}")
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system Spark uses for it."""
     jvm = spark.sparkContext._jvm
@@ -92,10 +82,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def env_or(name: str, default: str) -> str:
-    return os.environ.get(name) or default
-
-
 def spread(df, *keys: str):
     """Give a narrow scan enough tasks.
 

@@ -87,10 +87,14 @@ def resolve_headers(lines: DataFrame) -> DataFrame:
     spelled = _spelling_map()
     names = F.transform(F.slice("names", 1, F.col("width")),
                         lambda n: F.lower(F.btrim(F.replace(n, F.lit('"'), F.lit("")))))
-    resolved = F.transform(names, lambda n, i: F.coalesce(spelled[n], F.get(F.lit(ORDER_FIELDS), i)))
-    hdr = hdr.select("file_name", "width", resolved.alias("fields"))
-    return hdr.select("file_name", "width", *[
-        F.array_position("fields", f).cast("int").alias(f"pos_{f}") for f in ORDER_FIELDS])
+    hdr = hdr.select("file_name", "width", F.transform(names, lambda n: spelled[n]).alias("named"))
+
+    def position(i: int, field: str) -> Column:
+        """Where the field is named, else its standard place if the name there is unknown."""
+        by_place = F.when((F.col("width") > i) & F.get("named", F.lit(i)).isNull(), i + 1).otherwise(0)
+        return F.coalesce(F.nullif(F.array_position("named", field), F.lit(0)), by_place).cast("int")
+
+    return hdr.select("file_name", "width", *[position(i, f).alias(f"pos_{f}") for i, f in enumerate(ORDER_FIELDS)])
 
 
 def load_order_lines(lines: DataFrame) -> DataFrame:

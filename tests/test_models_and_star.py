@@ -183,3 +183,33 @@ def test_order_lookup_by_code_and_position(spark, sf0001):
     got = analysis.order_lookup(spark, sf0001, [codes[3], "0", "-1", "2", "99999999", "x"]).toPandas()
     found = dict(zip(got["requested"], got["order_code"]))
     assert found == {codes[3]: codes[3], "0": codes[0], "-1": codes[-1], "2": codes[2]}
+
+
+def test_classifiers_reach_their_accuracy(spark, sf001):
+    rows = {r["model"]: r for r in scoring.classifier_comparison(spark, sf001).collect()}
+    assert len(rows) == 4 and all(r["accuracy"] >= 0.9 for r in rows.values()), {k: r["accuracy"] for k, r in rows.items()}
+
+
+def test_backtest_uses_earlier_months_only(spark, sf0001):
+    from ordercube.operators.mining import classifier as CL
+    orders = orders_for(spark, sf0001)
+    rows = CL.backtest_monthly(orders, trees=20, depth=8).collect()
+    assert rows and [r["test_month"] for r in rows] == sorted(r["test_month"] for r in rows)
+    for before, r in zip(rows, rows[1:]):
+        assert r["n_train"] == before["n_train"] + before["n_test"]
+    for r in rows:
+        assert r["tn"] + r["fp"] + r["fn"] + r["tp"] == r["n_test"] and r["fn"] + r["tp"] == r["delayed"]
+        assert r["roc_auc"] is None or r["n_train"] < 1000 or r["n_test"] < 200 or r["roc_auc"] >= 0.85
+
+
+def test_many_category_levels(spark, sf0001):
+    """A free-text column with thousands of values stays one feature group of the model."""
+    from ordercube.operators.mining import classifier as CL
+    rows = CL.eligible(orders_for(spark, sf0001)).withColumn("city", F.concat("city", F.lit(" "), "order_code"))
+    levels = CL.category_levels(rows)
+    encoded = CL.encode(rows, levels, ["city"]).first()
+    assert len(levels["city"]) == rows.select("city").distinct().count() > 1000
+    assert len(encoded["features"]) == len(CL.feature_names(levels))
+    names = CL.feature_names(levels)
+    on = {names[i] for i, v in enumerate(encoded["features"].toArray()) if v == 1 and names[i].startswith("city_")}
+    assert on == ({"city_" + encoded["city"]} if encoded["city"] != levels["city"][0] else set())

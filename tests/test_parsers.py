@@ -6,7 +6,6 @@ import csv
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ordercube.functions import columns as C
 from ordercube.operators import filters

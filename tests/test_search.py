@@ -40,6 +40,18 @@ def test_search_sort_and_later_pages(spark, sf0001, orders, sort, page):
     assert {r["total"] for r in rows} == {len(hit)}
 
 
+def test_deep_pages_and_positions(spark, sf0001, orders, monkeypatch):
+    """Pages past the top-k limit, and orders asked for by place."""
+    from ordercube.operators import filters
+    monkeypatch.setattr(filters, "TOP_ROWS", 20)
+    page = [r["order_code"] for r in analysis.orders_search_page(spark, sf0001, page=9, size=10, sort="-order_code").collect()]
+    codes = sorted((o["order_code"] for o in orders), reverse=True)
+    assert page == codes[80:90]
+    asked = ["0", "-1", "37", codes[5], "-3", "999999999", "no such order"]
+    got = {r["requested"]: r["order_code"] for r in analysis.order_lookup(spark, sf0001, asked).collect()}
+    assert got == {"0": codes[-1], "-1": codes[0], "37": codes[-38], codes[5]: codes[5], "-3": codes[2]}
+
+
 def test_band_filter(spark, sf0001, orders):
     rows = analysis.orders_search_page(spark, sf0001, band="SLA Breached", size=200).collect()
     late = [o for o in orders if o["time_taken_min"] is not None and o["time_taken_min"] > 40]
