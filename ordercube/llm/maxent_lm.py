@@ -33,7 +33,7 @@ CLASSES = 32
 #: Hash buckets of the last word in a context.
 WORD_BUCKETS = 2048
 #: Words whose counts every scoring task holds.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 17
 #: Last character (10 bits) and the one before it (6 bits).
 ENDINGS = 1 << 16
 #: Stands for the end of a text; no word can hold it.
