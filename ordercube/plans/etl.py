@@ -121,13 +121,14 @@ def orders_upsert_latest(spark: SparkSession, base: str) -> DataFrame:
     """Merge all landed order records, one landed month after the other, into a fresh
     current-orders table and return the final table. Records are cleaned once."""
     table, landed = fresh_dir(spark, "current-orders-table"), fresh_dir(spark, "landed-months")
-    (featured_orders(spark, base).withColumn("month", F.coalesce(F.date_format("landed_at", "yyyyMM").cast("int"), F.lit(0)))
-     .write.partitionBy("month").parquet(landed))
+    (featured_orders(spark, base)
+     .withColumn("landed_month", F.coalesce(F.date_format("landed_at", "yyyyMM").cast("int"), F.lit(0)))
+     .write.partitionBy("landed_month").parquet(landed))
     featured = spark.read.parquet(landed)
-    for month in sorted(r["month"] for r in featured.select("month").distinct().collect()):
-        upsert_batch(spark, table, featured.where(F.col("month") == month), month)
+    for month in sorted(r["landed_month"] for r in featured.select("landed_month").distinct().collect()):
+        upsert_batch(spark, table, featured.where(F.col("landed_month") == month), month)
     current = read_current(spark, table)
-    return featured.drop("month") if current is None else current
+    return featured.drop("landed_month") if current is None else current
 
 
 def boot_etl(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
