@@ -197,7 +197,7 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     fits = sizes["power"][sizes["count"].cumsum() <= KNOWN_WORDS]
     known = (vocabulary.where(F.col("n") >= F.lit(2 ** int(fits.min()) if len(fits) else 1 << 62))
              .select("word", "n").toPandas().sort_values("word"))
-    context = train_classes(context_counts(own, classes)) if tokens.sum() else np.full(
+    context = train_classes(keep_table(context_counts(own, classes), "context-counts")) if tokens.sum() else np.full(
         (WORD_BUCKETS, CLASSES, CLASSES), -np.log10(CLASSES), dtype=np.float32)
     model = Model(classes, context, np.log10(size), known["word"].to_numpy(np.int64), known["n"].to_numpy(np.int64))
 
