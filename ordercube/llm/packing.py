@@ -15,6 +15,7 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,8 @@ from ordercube.llm.text_batches import slices
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 0
+#: Strings that are one token wherever a text holds them.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Parts that a block holds on average.
 BLOCK_PARTS = 1500
 #: Words whose tokens a worker remembers.
@@ -48,7 +51,8 @@ def encoding(path: str):
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks,
+                             special_tokens=SPECIAL_TOKENS)
 
 
 class SplitsNot(Exception):
@@ -77,7 +81,7 @@ class Tokens:
     """
 
     def __init__(self, path: str):
-        self.ids = encoding(path).encode_ordinary
+        self.ids = partial(encoding(path).encode, allowed_special="all")
         self.words = KnownWords(self.encode)
 
     def encode(self, text: str) -> bytes:

@@ -10,10 +10,10 @@ from tokenizers import Tokenizer
 
 
 def test_round_trip(spark, odd_texts):
-    texts = odd_texts + [prose(i, 40 * i) for i in range(60)] + ["<|endoftext|> is text here"]
+    texts = odd_texts + [prose(i, 40 * i) for i in range(60)] + [
+        "<|endoftext|> is one token", "a <|endoftext|> b", "a<|endoftext|>b \n <|endoftext|><|endoftext|>", "no <|endoftext |>"]
     rows = packing.pack_documents(table(spark, texts), packing.rank_file(), with_ids=True).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces, sequences = {}, {}
     for r in rows:
         assert r["length"] * 4 == len(r["ids"]) and zlib.crc32(r["ids"]) == r["ids_crc32"]
