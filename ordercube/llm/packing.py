@@ -1,7 +1,7 @@
 """Packing tokenised documents into training sequences.
 
 Whole sequences are cut off long documents; what is left over is cut into parts of
-a quarter sequence at most. The parts are dealt at random into blocks of bounded
+a quarter sequence at most. These parts are dealt at random into blocks of bounded
 size, and each block is split into the fewest near-equal windows by the largest
 differencing method: every part starts as a partition of its own, and the two
 partitions with the largest imbalance are merged so that the fullest windows of one
@@ -177,27 +177,26 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = SEQUENCE_
     ``tokenizer`` is the path of a rank file that every executor can read. A null
     text is empty; an empty text still has the end token; repeated rows are packed
     one by one; an empty table gives no sequences; other columns are ignored.
+    A piece that fills a sequence stays where it was cut; only smaller ones meet in
+    blocks, and their sequence takes the number of its first piece.
     Returns doc_id, start, length, ids_crc32, doc_tokens, ids (little-endian, null
     unless asked for), sequence_id and offset.
     """
-    pieces = keep_table(token_pieces(documents, tokenizer, window, with_ids), "token-pieces")
-    blocks = max(pieces.where(F.col("length") < window).count() // BLOCK_PARTS, 1)
-    dealt = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(blocks)))
-    schema = f"{PIECES}, sequence_id long, offset long"
+    pieces = keep_table(token_pieces(documents, tokenizer, window, with_ids)
+                        .withColumn("sequence_id", F.monotonically_increasing_id()), "token-pieces")
+    whole = pieces.where(F.col("length") == window).withColumn("offset", F.lit(0).cast("long"))
+    parts = pieces.where(F.col("length") < window)
+    blocks = max(parts.count() // BLOCK_PARTS, 1)
+    dealt = parts.withColumn("block", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(blocks)))
 
     def pack(block: pd.DataFrame) -> pd.DataFrame:
-        number = int(block["block"].iloc[0])
         block = block.sort_values(["length", "doc_id", "start"], ascending=[False, True, True], ignore_index=True)
-        sizes = block["length"].to_numpy()
-        whole = int((sizes == window).sum())
-        place = np.arange(len(sizes))
-        if whole < len(sizes):
-            place[whole:] = whole + fill_windows(sizes[whole:], window)
-        block["sequence_id"] = (number << 32) + place
-        block["offset"] = block.groupby("sequence_id")["length"].cumsum() - block["length"]
+        place = fill_windows(block["length"].to_numpy(), window)
+        block["offset"] = block.groupby(place)["length"].cumsum() - block["length"]
+        block["sequence_id"] = block.groupby(place)["sequence_id"].transform("first")
         return block.drop(columns="block")
 
-    return dealt.groupBy("block").applyInPandas(pack, schema)
+    return whole.unionByName(dealt.groupBy("block").applyInPandas(pack, whole.schema))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

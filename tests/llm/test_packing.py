@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 from made_texts import prose, table
 from ordercube.llm import packing
+from pyspark.sql import GroupedData
 from tokenizers import Tokenizer
 
 
@@ -32,6 +33,15 @@ def test_round_trip(spark, odd_texts):
     assert sum(r["length"] for r in rows) > 0.98 * 1024 * (len(sequences) - 1)
 
 
+def test_only_parts_meet_in_blocks(spark, monkeypatch):
+    grouped, apply = [], GroupedData.applyInPandas
+    monkeypatch.setattr(GroupedData, "applyInPandas", lambda self, *rest: grouped.append(self._df) or apply(self, *rest))
+    rows = packing.pack_documents(table(spark, [prose(1, 9000), prose(2, 9)]), packing.rank_file()).collect()
+    whole = [r for r in rows if r["length"] == 1024]
+    assert len(whole) > 5 and all(r["offset"] == 0 for r in whole)
+    assert [df.count() for df in grouped] == [len(rows) - len(whole)]
+
+
 def test_differencing_is_near_equal():
     sizes = np.random.default_rng(3).integers(1, 257, 1500)
     for ways in (1, 2, 190):
