@@ -2,13 +2,16 @@
 
 The softmax is factored by word class. A word's class follows from its ending:
 endings, in order, are cut into classes of about equal token counts, so a class
-holds words of like form. The class is predicted by a maximum-entropy model over
-hashed features of the words before (an n-gram feature for the last word, a skip
-feature for the one before it), trained by MLlib's distributed gradient descent on
-the counts of all contexts in the corpus. Inside a class a word has its smoothed
-share of the class's tokens. Counts cover every training text; only tables of
-fixed size reach the driver and the scoring tasks, and rare words meet their
-counts in a join.
+holds words of like form. Their number grows with the vocabulary.
+
+The class is predicted from the last word (by its 64-bit hash) and the class of the
+word before it. Iterative scaling trains both: each last word has weights of its own,
+which depend on its own counts and the few weights that all words share, so words are
+fitted side by side in Arrow batches. Inside its class, a word's smoothed share is
+weighted by a feature of the last word and the word itself; with a Dirichlet prior
+around the shares, these weights follow from the counts. Counts cover every training
+text and stay in partitioned tables; scoring tasks hold those of the most frequent
+words and pairs, and all others are joined by feature.
 """
 
 from __future__ import annotations
@@ -21,19 +24,20 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercube.llm.common import fold, keep_table, read_documents
 from ordercube.llm.text_batches import slices, words_of
 
-CLASSES = 32
-#: Hash buckets of the last word in a context.
-WORD_BUCKETS = 2048
-#: Words whose counts every scoring task holds.
-KNOWN_WORDS = 1 << 17
+#: Words, last words with their weights, and pairs that every scoring task holds.
+KNOWN_WORDS, KNOWN_CONTEXTS, KNOWN_PAIRS = 1 << 17, 1 << 14, 1 << 18
+#: Weight of the prior, in tokens: for a last word's classes, and for the words in a class.
+CLASS_PRIOR, WORD_PRIOR = 2.0, 20.0
+#: Rounds of iterative scaling: of the shared weights, and of a last word's own.
+SHARED_ROUNDS, OWN_ROUNDS = 4, 8
+#: Odd multiplier that tells a pair's first word from its second.
+BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Last character (10 bits) and the one before it (6 bits).
 ENDINGS = 1 << 16
 #: Stands for the end of a text; no word can hold it.
@@ -69,13 +73,30 @@ def tokens_of(texts: pa.Array) -> Tokens:
     return Tokens(hashes, endings, word, row)
 
 
-def contexts(tokens: Tokens, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Features of each token's context: bucket of the word before it, class of the one
-    before that. Before a text begins, both are the end token."""
+def contexts(tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token the word before it, the one before that, and the hash of its pair
+    with the first. Before a text begins, both words are the end token."""
     end = len(tokens.hashes) - 1
     before = np.concatenate([[end], tokens.word[:-1]])
     skipped = np.where(before == end, end, np.concatenate([[end], before[:-1]]))
-    return (tokens.hashes[before] % WORD_BUCKETS).astype(np.int64), classes[tokens.endings[skipped]]
+    hashes = tokens.hashes.view(np.uint64)
+    return before, skipped, (hashes[before] * BASE + hashes[tokens.word]).view(np.int64)
+
+
+def find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each key among the sorted ``known``, and whether it is there."""
+    if not len(known):
+        return np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=bool)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return at, known[at] == keys
+
+
+def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, the place where each is first met, and their counts."""
+    codes, found = pd.factorize(keys)
+    first = np.empty(len(found), dtype=np.int64)
+    first[codes[::-1]] = np.arange(len(keys))[::-1]
+    return found, first, np.bincount(codes, minlength=len(found))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -92,87 +113,179 @@ def word_counts(texts: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.max("ending").alias("ending"), F.sum("n").alias("n")))
 
 
-def class_of_endings(tokens: np.ndarray) -> np.ndarray:
+def class_of_endings(tokens: np.ndarray, classes: int) -> np.ndarray:
     """Class of each ending, from the endings' token counts: ranges of near-equal mass."""
     middle = np.cumsum(tokens) - tokens / 2
-    return np.minimum((middle * CLASSES / max(tokens.sum(), 1)).astype(np.int64), CLASSES - 1)
+    return np.minimum((middle * classes / max(tokens.sum(), 1)).astype(np.int64), classes - 1)
 
 
-def context_counts(texts: DataFrame, classes: np.ndarray) -> DataFrame:
-    """How often each class follows each context."""
+@dataclass
+class Words:
+    """Classes, and the counts of frequent words."""
+
+    classes: np.ndarray  #: of each ending
+    size: np.ndarray  #: tokens that a class's smoothed shares are taken of
+    known: np.ndarray  #: hashes, sorted
+    counts: np.ndarray
+
+
+def context_counts(texts: DataFrame, words: Words) -> DataFrame:
+    """Counts of features (key, kind, n). With C classes, kinds below C are classes that
+    follow the word ``key``, the next C are classes skipped before it; kind 2C has pairs
+    of a skipped and a following class, and kind -1 pairs of words. For these, ``odds``
+    is the inverse of the second word's share times the prior; where the word is not
+    frequent, its count is still missing there and ``word`` names it."""
+    c = len(words.size)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(WORD_BUCKETS * CLASSES * CLASSES, dtype=np.int64)
         for batch in batches:
             for _, part in slices(batch):
                 t = tokens_of(part)
-                word, skipped = contexts(t, classes)
-                seen += np.bincount((word * CLASSES + skipped) * CLASSES + classes[t.endings[t.word]], minlength=len(seen))
-        found = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], ["cell", "n"])
-
-    return texts.select("text").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-
-
-def train_classes(counts: DataFrame) -> np.ndarray:
-    """log10 P(class | context), for every context that the hashing can give."""
-    rows = counts.select(
-        F.expr(f"cast(cell % {CLASSES} as double)").alias("label"), F.col("n").cast("double").alias("n"),
-        F.expr(f"cast(cell div {CLASSES} % {CLASSES} as int)").alias("skipped"),
-        F.expr(f"cast(cell div {CLASSES * CLASSES} as int)").alias("word"))
-    # The features' numbers are fixed by the hashing, so the encoder learns them from a list.
-    possible = rows.sparkSession.range(WORD_BUCKETS).select(
-        F.col("id").cast("int").alias("word"), (F.col("id") % CLASSES).cast("int").alias("skipped"))
-    encoder = OneHotEncoder(inputCols=["word", "skipped"], outputCols=["word_is", "skipped_is"], dropLast=False).fit(possible)
-    features = VectorAssembler(inputCols=["word_is", "skipped_is"], outputCol="features").transform(encoder.transform(rows))
-    model = LogisticRegression(family="multinomial", weightCol="n", maxIter=20, regParam=1e-7, standardization=False).fit(
-        features.select("features", "label", "n"))
-    weights = model.coefficientMatrix.toArray().T
-    scores = np.full((WORD_BUCKETS, CLASSES, CLASSES), -30.0)
-    scores[:, :, :weights.shape[1]] = (weights[:WORD_BUCKETS, None] + weights[None, WORD_BUCKETS:]
-                                       + model.interceptVector.toArray())
-    scores -= scores.max(axis=2, keepdims=True)
-    return ((scores - np.log(np.exp(scores).sum(axis=2, keepdims=True))) / np.log(10)).astype(np.float32)
+                before, skipped, pairs = contexts(t)
+                kind = words.classes[t.endings]
+                at, found = find(words.known, t.hashes)
+                odds = words.size[kind] / WORD_PRIOR
+                if len(words.known):
+                    odds = np.where(found, odds / (words.counts[at] + 1), odds)
+                own, _, own_n = tally(np.concatenate([before * 2 * c + kind[t.word], before * 2 * c + c + kind[skipped]]))
+                both, _, both_n = tally(kind[skipped] * c + kind[t.word])
+                pair, first, pair_n = tally(pairs)
+                second, rest = t.word[first], len(own) + len(both)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([t.hashes[own // (2 * c)], both, pair])),
+                     pa.array(np.concatenate([own % (2 * c), np.full(len(both), 2 * c), np.full(len(pair), -1)]).astype(np.int32)),
+                     pa.array(np.concatenate([np.zeros(rest, dtype=np.int64), np.where(found[second], 0, t.hashes[second])])),
+                     pa.array(np.concatenate([np.zeros(rest), odds[second]]).astype(np.float32)),
+                     pa.array(np.concatenate([own_n, both_n, pair_n]))], ["key", "kind", "word", "odds", "n"])
+
+    return (texts.select("text").mapInArrow(run, "key long, kind int, word long, odds float, n long")
+            .groupBy("key", "kind").agg(F.max("word").alias("word"), F.max("odds").alias("odds"), F.sum("n").alias("n")))
+
+
+@dataclass
+class Classes:
+    """What all last words share: each class's share of the tokens, and the weights of a
+    following class (column) after a skipped class (row)."""
+
+    share: np.ndarray
+    skip: np.ndarray
+
+    def counts(self, lists: pa.Array) -> np.ndarray:
+        """A row of 2C counts for each list of (kind, n); a null has none."""
+        c, flat = len(self.share), lists.flatten()
+        row = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+        cell = row * 2 * c + flat.field("kind").to_numpy(zero_copy_only=False)
+        return np.bincount(cell, flat.field("n").to_numpy(zero_copy_only=False), len(lists) * 2 * c).reshape(-1, 2 * c)
+
+    def fit(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each last word the weights of the classes, their sums after each skipped
+        class, and how often each skipped class was met, prior included."""
+        c = len(self.share)
+        following, skipped = counts[:, :c] + CLASS_PRIOR * self.share, counts[:, c:] + CLASS_PRIOR * self.share
+        weights = following / following.sum(axis=1, keepdims=True)
+        for _ in range(OWN_ROUNDS):
+            weights = following / ((skipped / (weights @ self.skip.T)) @ self.skip)
+        return weights, weights @ self.skip.T, skipped
+
+    def tables(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 factors of each last word: by following class, and by skipped class."""
+        weights, sums, _ = self.fit(counts)
+        inside = 1 + counts[:, :len(self.share)] / WORD_PRIOR
+        return np.log10(weights / inside).astype(np.float32), -np.log10(sums).astype(np.float32)
+
+
+def train_classes(own: DataFrame, both: np.ndarray, share: np.ndarray) -> Classes:
+    """Shared weights for the last words' counts (word, counts)."""
+    c, shared = len(share), Classes(share, np.ones((len(share), len(share))))
+    seen = both + own.count() * CLASS_PRIOR * np.outer(share, share)
+
+    def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((c, c))
+        for batch in batches:
+            weights, sums, skipped = shared.fit(shared.counts(batch.column("counts")))
+            total += (skipped / sums).T @ weights
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(c * c)), pa.array(total.ravel())], ["cell", "n"])
+
+    for _ in range(SHARED_ROUNDS):
+        sums = own.select("counts").mapInArrow(expected, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+        if len(sums):
+            shared = Classes(share, seen / np.maximum(np.bincount(sums["cell"], sums["n"], c * c).reshape(c, c), 1e-300))
+    return shared
 
 
 @dataclass
 class Model:
-    """What scoring tasks hold: fixed in size, whatever the corpus."""
+    """What scoring tasks hold: the most frequent words, last words and pairs."""
 
-    classes: np.ndarray  #: of each ending
-    context: np.ndarray  #: log10 P(class | context)
-    spread: np.ndarray  #: log10 of the tokens that a class's smoothed shares are taken of
-    known: np.ndarray  #: hashes of frequent words, sorted
-    counts: np.ndarray  #: their counts
+    words: Words
+    shared: Classes
+    before: np.ndarray  #: hashes of last words, sorted
+    following: np.ndarray  #: their factors by following class
+    skipped: np.ndarray  #: and by skipped class
+    pairs: np.ndarray  #: hashes of pairs, sorted
+    weights: np.ndarray  #: log10 weights of the pairs
 
 
 def score_batches(texts: DataFrame, model: Model) -> DataFrame:
-    """For each row (doc_id, training, text): token numbers, sums over frequent words, and the
-    hashes and numbers of all others."""
+    """For each row (doc_id, training, text): token numbers, sums over what the tasks hold,
+    and the words, contexts and pairs that they don't."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = model
+        m, c = model, len(model.shared.share)
+        skip = np.log10(np.maximum(m.shared.skip, 1e-300))
         for batch in batches:
             for part, own in slices(batch):
                 n, t = len(own), tokens_of(own)
-                at = np.minimum(np.searchsorted(m.known, t.hashes), max(len(m.known) - 1, 0))
-                found = m.known[at] == t.hashes if len(m.known) else np.zeros(len(t.hashes), dtype=bool)
-                count = np.where(found, m.counts[at] if len(m.known) else 0, 0)
-                kind = m.classes[t.endings]
-                before, skipped = contexts(t, m.classes)
-                token_score = m.context[before, skipped, kind[t.word]] - m.spread[kind][t.word]
-                rare = np.flatnonzero(~found[t.word])
-                codes, pairs = pd.factorize(t.row[rare] * len(found) + t.word[rare], sort=True)
-                ends = np.searchsorted(pairs // len(found), np.arange(n + 1)).astype(np.int32)
-                words = pa.StructArray.from_arrays(
-                    [pa.array(t.hashes[pairs % len(found)]), pa.array(np.bincount(codes, minlength=len(pairs)))], ["word", "n"])
+                before, skipped, pairs = contexts(t)
+                at, found = find(m.words.known, t.hashes)
+                count = np.where(found, m.words.counts[at] if len(m.words.known) else 0, 0)
+                kind = m.words.classes[t.endings]
+                score = skip[kind[skipped], kind[t.word]] - np.log10(m.words.size)[kind][t.word]
+                held_at, held = (x[before] for x in find(m.before, t.hashes))
+                score[held] += (m.following[held_at[held], kind[t.word[held]]] + m.skipped[held_at[held], kind[skipped[held]]])
+                pair_at, pair_held = find(m.pairs, pairs)
+                score[pair_held] += m.weights[pair_at[pair_held]]
+
+                def lists(which: np.ndarray, values: pa.Array) -> pa.Array:
+                    ends = np.concatenate([[0], np.cumsum(np.bincount(t.row[which], minlength=n))]).astype(np.int32)
+                    return pa.ListArray.from_arrays(ends, values)
+
+                rare, other = np.flatnonzero(~found[t.word]), np.flatnonzero(~held)
+                cells = kind[skipped[other]] * c + kind[t.word[other]]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("training"), pa.array(np.bincount(t.row, minlength=n)),
                      pa.array(np.bincount(t.row, found[t.word], n).astype(np.int64)),
-                     pa.array(np.bincount(t.row, np.log10(count + 1.0)[t.word], n)),
-                     pa.array(np.bincount(t.row, token_score, n)), pa.ListArray.from_arrays(ends, words)],
-                    ["doc_id", "training", "n_tokens", "n_known", "shares", "classes", "rare"])
+                     pa.array(np.bincount(t.row, np.log10(count + 1.0)[t.word], n)), pa.array(np.bincount(t.row, score, n)),
+                     lists(rare, pa.array(t.hashes[t.word[rare]])),
+                     lists(other, pa.StructArray.from_arrays([pa.array(t.hashes[before[other]]), pa.array(cells)], ["word", "cell"])),
+                     lists(np.flatnonzero(~pair_held), pa.array(pairs[~pair_held]))],
+                    ["doc_id", "training", "n_tokens", "n_known", "shares", "factors", "rare", "contexts", "pairs"])
+
+    return texts.mapInArrow(run, "doc_id long, training boolean, n_tokens long, n_known long, shares double, factors double, "
+                                 "rare array<long>, contexts array<struct<word: long, cell: long>>, pairs array<long>")
+
+
+def score_contexts(asked: DataFrame, own: DataFrame, shared: Classes) -> DataFrame:
+    """Factors (row_id, factors) of the last words in ``asked`` (row_id, word, cell)."""
+    c = len(shared.share)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            following, skipped = shared.tables(shared.counts(batch.column("counts")))
+            asks = batch.column("asks")
+            word = np.repeat(np.arange(len(asks)), pc.list_value_length(asks).to_numpy(zero_copy_only=False))
+            row, cell = (asks.flatten().field(f).to_numpy(zero_copy_only=False) for f in ("row_id", "cell"))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row), pa.array((following[word, cell % c] + skipped[word, cell // c]).astype(np.float64))], ["row_id", "factors"])
+
+    asks = asked.groupBy("word").agg(F.collect_list(F.struct("row_id", "cell")).alias("asks"))
+    return asks.join(own, "word", "left").select("asks", "counts").mapInArrow(run, "row_id long, factors double")
+
 
-    return texts.mapInArrow(run, "doc_id long, training boolean, n_tokens long, n_known long, shares double, classes double, "
-                                 "rare array<struct<word: long, n: long>>")
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """Rows with the highest ``n``, down to a power of two that leaves at most ``most``."""
+    sizes = counts.groupBy(F.floor(F.log2("n")).alias("power")).count().orderBy(F.desc("power")).toPandas()
+    fits = sizes["power"][sizes["count"].cumsum() <= most]
+    return counts.where(F.col("n") >= F.lit(2 ** int(fits.min()) if len(fits) else 1 << 62))
 
 
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
@@ -186,32 +299,51 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     Returns doc_id, training, n_tokens, n_known, train_tokens, base_score, score.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"))
-    own = rows.where("training")
-    vocabulary = keep_table(word_counts(own), "word-counts")
+    texts = rows.where("training")
+    vocabulary = keep_table(word_counts(texts), "word-counts")
     endings = vocabulary.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
-    tokens, words = (np.bincount(endings["ending"], endings[c], ENDINGS) for c in ("n", "words"))
-    classes = class_of_endings(tokens)
-    size = np.bincount(classes, tokens + words, CLASSES) + 1
-
-    sizes = (vocabulary.groupBy(F.floor(F.log2("n")).alias("power")).count().orderBy(F.desc("power")).toPandas())
-    fits = sizes["power"][sizes["count"].cumsum() <= KNOWN_WORDS]
-    known = (vocabulary.where(F.col("n") >= F.lit(2 ** int(fits.min()) if len(fits) else 1 << 62))
-             .select("word", "n").toPandas().sort_values("word"))
-    context = train_classes(keep_table(context_counts(own, classes), "context-counts")) if tokens.sum() else np.full(
-        (WORD_BUCKETS, CLASSES, CLASSES), -np.log10(CLASSES), dtype=np.float32)
-    model = Model(classes, context, np.log10(size), known["word"].to_numpy(np.int64), known["n"].to_numpy(np.int64))
+    tokens, distinct = (np.bincount(endings["ending"], endings[c], ENDINGS) for c in ("n", "words"))
+    c = max(round(distinct.sum() ** (1 / 3)), 2)
+    classes = class_of_endings(tokens, c)
+    known = most_frequent(vocabulary, KNOWN_WORDS).select("word", "n").toPandas().sort_values("word")
+    words = Words(classes, np.bincount(classes, tokens + distinct, c) + 1, known["word"].to_numpy(np.int64), known["n"].to_numpy(np.int64))
+
+    counts = keep_table(context_counts(texts, words), "context-counts")
+    own = keep_table(counts.where(F.col("kind").between(0, 2 * c - 1)).groupBy(F.col("key").alias("word"))
+                     .agg(F.collect_list(F.struct("kind", "n")).alias("counts")), "last-words")
+    both = counts.where(F.col("kind") == 2 * c).select("key", "n").toPandas()
+    share = np.bincount(classes, tokens, c) + 1
+    shared = train_classes(own, np.bincount(both["key"], both["n"], c * c).reshape(c, c), share / share.sum())
+
+    pairs = counts.where("kind = -1").select(F.col("key").alias("pair"), "word", "odds", "n")
+    weight = lambda odds: F.log10(1 + F.col("n") * odds).cast("float").alias("weight")
+    weights = keep_table(pairs.where("word = 0").select("pair", "n", weight(F.col("odds"))).unionByName(
+        pairs.where("word != 0").join(vocabulary.select("word", F.col("n").alias("times")), "word")
+        .select("pair", "n", weight(F.col("odds") / (F.col("times") + 1)))), "pair-weights")
+    held = most_frequent(weights, KNOWN_PAIRS).select("pair", "weight").toPandas().sort_values("pair")
+    before = (own.join(F.broadcast(most_frequent(vocabulary, KNOWN_CONTEXTS).select("word")), "word")
+              .select("word", "counts").toArrow().sort_by("word").combine_chunks())
+    lists = before.column("counts").combine_chunks()
+    following, skipped = shared.tables(shared.counts(lists))
+    model = Model(words, shared, before.column("word").to_numpy(), following, skipped,
+                  held["pair"].to_numpy(np.int64), held["weight"].to_numpy(np.float32))
 
     scored = keep_table(score_batches(rows, model).withColumn("row_id", F.monotonically_increasing_id()), "text-scores")
-    rare = (scored.select("row_id", F.explode("rare").alias("r")).select("row_id", F.col("r.word").alias("word"), F.col("r.n").alias("times"))
-            .join(vocabulary.select("word", "n"), "word").groupBy("row_id")
-            .agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_shares")))
-    shares = F.col("shares") + F.coalesce("rare_shares", F.lit(0.0))
-    total, distinct = int(tokens.sum()), int(words.sum())
-    return scored.join(rare, "row_id", "left").select(
-        "doc_id", "training", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+    none, zero = F.lit(0).cast("long").alias("known"), F.lit(0.0)
+    rare = (scored.select("row_id", F.explode("rare").alias("word")).join(vocabulary.select("word", "n"), "word")
+            .select("row_id", F.lit(1).cast("long").alias("known"), F.log10(F.col("n") + 1).alias("shares"), zero.alias("factors")))
+    other = score_contexts(scored.select("row_id", F.explode("contexts").alias("c")).select("row_id", "c.word", "c.cell"), own, shared)
+    paired = scored.select("row_id", F.explode("pairs").alias("pair")).join(weights.select("pair", "weight"), "pair")
+    joined = (rare.unionByName(other.select("row_id", none, zero.alias("shares"), "factors"))
+              .unionByName(paired.select("row_id", none, zero.alias("shares"), F.col("weight").cast("double").alias("factors")))
+              .groupBy("row_id").agg(*(F.sum(x).alias("more_" + x) for x in ("known", "shares", "factors"))))
+    shares = F.col("shares") + F.coalesce("more_shares", zero)
+    total = int(tokens.sum())
+    return scored.join(joined, "row_id", "left").select(
+        "doc_id", "training", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (shares - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (shares + F.col("classes")).alias("score"))
+        (shares - F.col("n_tokens") * float(np.log10(total + int(distinct.sum()) + 1))).alias("base_score"),
+        (shares + F.col("factors") + F.coalesce("more_factors", zero)).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,16 @@ def test_scores(spark, odd_texts, monkeypatch):
         assert all(r["score"] < 0 for r in rows)
 
 
+def test_words_in_a_class_follow_their_context(spark, monkeypatch):
+    # Made-up texts: "xa" and "ya" share an ending, so only the word before tells them apart.
+    texts = ["left xa right ya " * 20] * 30 + ["left xa right ya", "left ya right xa"]
+    for held in (1 << 14, 0):  # weights in the tasks, and joined by feature
+        monkeypatch.setattr(maxent_lm, "KNOWN_CONTEXTS", held)
+        monkeypatch.setattr(maxent_lm, "KNOWN_PAIRS", held)
+        score = {r["doc_id"]: r["score"] for r in maxent_lm.score_texts(table(spark, texts), F.col("doc_id") < 30).collect()}
+        assert score[30] > score[31] + 1
+
+
 def test_without_training_texts(spark):
     docs = table(spark, ["some words", None])
     assert [r["n_known"] for r in maxent_lm.score_texts(docs, F.lit(False)).collect()] == [0, 0]
