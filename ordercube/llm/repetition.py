@@ -20,8 +20,8 @@ from ordercube.llm.common import read_documents
 from ordercube.llm.text_batches import codes_of, slices, words_of
 
 #: Largest share of characters inside n-grams that occurred before in the text, by n, and
-#: inside such lines. One repeated sentence in a short text stays below.
-MOST_IN_NGRAMS = {5: 0.20, 7: 0.18, 10: 0.16}
+#: inside such lines.
+MOST_IN_NGRAMS = {5: 0.15, 7: 0.13, 10: 0.10}
 MOST_IN_LINES = 0.20
 FEWEST_WORDS = 50
 #: Odd multiplier of the rolling hash.

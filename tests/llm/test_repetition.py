@@ -38,5 +38,11 @@ def test_verdict_keeps_prose_and_drops_repetition(spark):
     assert left.columns == table(spark, texts).columns and {r["doc_id"] for r in left.collect()} == {0, 3}
 
 
+def test_long_passage_repeated_once_is_dropped(spark):
+    passage = prose(1, 150, 5000)
+    texts = [" ".join([passage, prose(2, 700, 5000), passage]), " ".join([passage, prose(2, 850, 5000)])]
+    assert [r["kept"] for r in repetition.quality_rules(table(spark, texts)).orderBy("doc_id").collect()] == [False, True]
+
+
 def test_empty_table(spark):
     assert repetition.quality_rules(table(spark, ["x"]).limit(0)).count() == 0
