@@ -9,6 +9,8 @@ any dimension can skip most files by their minima and maxima.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +73,8 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS, bits: int = BITS
     and size; row counts differ by one at most.
 
     ``size`` is the text's UTF-8 bytes plus 1 (null text: 1); its grid axis is
-    logarithmic. Null sources and languages share the cell of the empty string.
+    logarithmic and ends at the largest size. Null sources and languages share the
+    cell of the empty string.
     Within a cell equal texts lie side by side; rows that repeat a doc_id are
     placed one by one. Returns doc_id, size, text_crc32, source, lang, cell, shard
     and slot (place in the shard, from 0).
@@ -84,10 +87,11 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS, bits: int = BITS
     for c in ("source", "lang"):
         codes = grid_codes(narrow, c, bits)
         placed = placed.join(codes.withColumnRenamed("value", c), c)
-    size_cell = F.least(F.floor(F.log2("size") * 2), F.lit((1 << bits) - 1)).cast("int")
+    rows, largest = narrow.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(1))).first()
+    steps = (1 << bits) / math.log2(largest + 1)
+    size_cell = F.least(F.floor(F.log2("size") * steps), F.lit((1 << bits) - 1)).cast("int")
     placed = placed.withColumn("cell", hilbert_index([F.col("source_cell"), F.col("lang_cell"), size_cell], bits))
     ordered = positions(placed.drop("source_cell", "lang_cell"), "cell", "text_crc32", "doc_id")
-    rows = narrow.count()
     shard = F.expr(f"position * {shards} div {max(rows, 1)}")
     first = F.expr(f"(shard * {rows} + {shards - 1}) div {shards}")
     return (ordered.withColumn("shard", shard.cast("int")).withColumn("slot", F.col("position") - first)

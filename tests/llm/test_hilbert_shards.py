@@ -31,6 +31,12 @@ def test_shards(spark, odd_texts):
     assert hilbert_shards.shard_documents(table(spark, texts).limit(0)).count() == 0
 
 
+def test_large_sizes_have_cells_of_their_own(spark):
+    docs = table(spark, ["x" * (1 << k) for k in range(0, 23, 2)]).withColumns({"source": F.lit("s"), "lang": F.lit("en")})
+    cells = {r["cell"] for r in hilbert_shards.shard_documents(docs).collect()}
+    assert len(cells) == 12
+
+
 def test_written_shards(spark):
     docs = table(spark, [prose(i, i) for i in range(40)])
     path = fresh_dir(spark, "shards")
