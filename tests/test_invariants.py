@@ -104,6 +104,14 @@ def test_top_fraction_is_exact(spark):
     assert sorted(got["order_code"]) == sorted(c for _, c in brute)
 
 
+def test_top_fraction_ranks_no_table_in_one_task(spark, capsys):
+    df = spark.range(5000).selectExpr("cast(id as string) order_code", "if(id = 7, 1e12, id % 1000 / 1000) score")
+    top = OU.top_fraction(df, 0.02)
+    assert {"7", "999", "4999"} <= {r["order_code"] for r in top.collect()} and top.count() == 100
+    top.explain()
+    assert "row_number" not in capsys.readouterr().out
+
+
 def test_isolation_forest_flags_two_percent(spark, sf0001):
     out = mining.isolation_outliers(spark, sf0001).toPandas()
     n = orders_for(spark, sf0001).count()
