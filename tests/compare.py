@@ -1,11 +1,27 @@
-"""Row-set comparison of a Spark result with a DuckDB result."""
+"""The landed test tables, and comparison of a Spark result with a DuckDB result over them."""
 
 from __future__ import annotations
 
 import math
+import os
+from pathlib import Path
 
+import duckdb
 import pandas as pd
 
+TABLES = ["delivery_orders", "order_csv_lines", "listing_pulls", "predict_requests", "service_areas"]
+
+
+def data_dir() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+def duck_for(base: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{base}/{t}.parquet'")
+    return con
+
 
 def _norm(v):
     if v is None or v is pd.NA:

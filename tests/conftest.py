@@ -10,7 +10,6 @@ import sys
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 
 ROOT = Path(__file__).resolve().parent.parent
@@ -18,11 +17,7 @@ sys.path.insert(0, str(ROOT))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 os.environ["PYTHONPATH"] = os.pathsep.join([str(ROOT), os.environ.get("PYTHONPATH", "")])
 
-TABLES = ["delivery_orders", "order_csv_lines", "listing_pulls", "predict_requests", "service_areas"]
-
-
-def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+from compare import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -50,10 +45,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return str(data_dir() / "sf0.001")
-
-
-def duck_for(base: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{base}/{t}.parquet'")
-    return con

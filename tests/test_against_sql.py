@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import diff_frames
-from conftest import duck_for
+from compare import data_dir, diff_frames, duck_for
 from ordercube.operators import sql as S
 from ordercube.plans import analysis, etl, listings, mining, overview, scoring, warehouse
 from ordercube.streaming import listings as listing_stream
@@ -109,7 +108,6 @@ def test_hourly_windows_match_sql(spark, sf0001):
 
 def test_odd_tables_current_orders(spark):
     """Nulls, repeated rows and repeated keys of the odd copy."""
-    from conftest import data_dir
     from ordercube.plans.orders import current_orders
     odd = str(data_dir() / "odd")
     got = current_orders(spark, odd).toPandas()

@@ -10,7 +10,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from compare import diff_frames
+from compare import diff_frames, duck_for
 from ordercube.plans.orders import current_orders
 from ordercube.sources.tables import read_orders
 from ordercube.streaming import orders as streams
@@ -50,7 +50,6 @@ def test_ingest_resumes_without_loss_or_double_application(spark, sf0001):
 
 def test_table_folders_and_single_files_give_the_batch_result(spark, sf0001, sf001):
     """A table stored as a folder of part files is read like one stored as a file, in any time zone."""
-    from conftest import duck_for
     from ordercube.operators import sql as S
     from ordercube.plans import listings
     from ordercube.sources.tables import read_table
