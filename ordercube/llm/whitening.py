@@ -246,10 +246,11 @@ def whitened_embeddings(spark: SparkSession, folder: str, components: int = COMP
     size = len(found.variances)
     _, _, covariance = moments(whitened.select(F.col("whitened").alias("vector")), np.zeros(size), np.eye(size))
     sums = F.array(*(F.lit(s) for s in points.agg(*(F.sum(F.get("point", F.lit(i))) for i in range(len(found.mean)))).first()))
-    apart = F.zip_with("point", sums, lambda x, s: (found.n * x - s).cast("decimal(19,0)"))
-    squares = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, x: (total + x * x).cast("decimal(38,0)"))
+    apart = F.zip_with("point", sums, lambda x, s: found.n * x - s)
+    squares = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
     shares = F.array(*(F.lit(float(v / found.total_variance)) for v in found.variances))
-    return (whitened.select("vec_id", squares.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return (whitened.select("vec_id", squares.alias("deviation"), "whitened")
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
             .withColumn("component", F.col("place") + 1).withColumn("n", F.lit(found.n).cast("long"))
             .withColumn("explained", F.get(shares, F.col("place")))
             .withColumn("identity_error", F.lit(float(np.abs(covariance - np.eye(size)).max()))).select(names))
