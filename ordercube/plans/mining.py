@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from ordercube.operators import explain as X
 from ordercube.operators.filters import hash_sample
 from ordercube.operators.mining import clusters as CU
+from ordercube.operators.mining import density as DE
 from ordercube.operators.mining import itemsets as IT
 from ordercube.operators.mining import outliers as OU
 from ordercube.plans.store import orders_for
+from ordercube.session import keep_table
 
 
 def basket_items(spark: SparkSession, base: str) -> DataFrame:
@@ -61,6 +63,27 @@ def partition_clustering_comparison(spark: SparkSession, base: str, k: int = 4)
     return CU.compare_partitions(CU.standardise(orders), k)
 
 
+def _density_clusters(spark: SparkSession, base: str, radius: float, least: int) -> tuple[DataFrame, DataFrame]:
+    """Standardised measures of all orders that have all six, and their density clusters."""
+    orders = orders_for(spark, base).dropna(subset=CU.CLUSTER_FEATURES)
+    z = keep_table(CU.standardise(orders, impute=False), "standardised")
+    if z.count() < 50:
+        return z, spark.createDataFrame([], "order_code string, cluster int, is_core boolean")
+    found = DE.density_clusters(z.select(F.col("order_code").alias("id"), F.array(*CU.CLUSTER_FEATURES).alias("x")), radius, least)
+    return z, found.withColumnRenamed("id", "order_code")
+
+
+def density_clusters(spark: SparkSession, base: str, radius: float = 0.8, least: int = 10) -> DataFrame:
+    """Density-based cluster of every order with all six measures; -1 is noise."""
+    return _density_clusters(spark, base, radius, least)[1]
+
+
+def density_clustering_indices(spark: SparkSession, base: str, radius: float = 0.8, least: int = 10) -> DataFrame:
+    """Noise share, cluster sizes and structure indices of the density-based clusters."""
+    z, found = _density_clusters(spark, base, radius, least)
+    return CU.density_indices(z.join(keep_table(found, "density-clusters"), "order_code"))
+
+
 def cluster_scatter_sample(spark: SparkSession, base: str, k: int = 4, size: int = 600, seed: int = 42) -> DataFrame:
     """Distance, time and cluster of a seeded sample of orders, for a scatter plot."""
     drawn = hash_sample(kmeans_clusters(spark, base, k), size, seed)

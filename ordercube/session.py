@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app: str = "ordercube", master: str | None = None,
@@ -74,6 +74,14 @@ def fresh_dir(spark: SparkSession, prefix: str) -> str:
     return job_dir(spark, f"{prefix}-{uuid.uuid4().hex[:12]}")
 
 
+def keep_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table below the shared folder and read it back, so that later
+    steps start from its rows instead of working them out again."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system Spark uses for it."""
     jvm = spark.sparkContext._jvm
