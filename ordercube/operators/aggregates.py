@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercube.functions import columns as C
+from ordercube.operators.quantiles import order_statistics
 
 # Dimensions of the shared summary, by column name.
 SUMMARY_DIMENSIONS = ["weather", "traffic", "vehicle_type", "order_type", "city", "festival",
@@ -214,19 +215,12 @@ STAT_MEASURES = ["time_taken_min", "distance_km", "courier_rating", "courier_age
 
 
 def column_statistics(orders: DataFrame, measures: list[str] | None = None) -> DataFrame:
-    """Exact median, 0.8-quantile and mode of each numeric measure.
-
-    Spark's exact percentile and mode aggregate value → count maps, so their
-    state grows with distinct values, not rows, and combines map-side.
-    """
-    ms = measures or STAT_MEASURES
-    long = (orders.select(*[F.col(m).cast("double").alias(m) for m in ms])
-            .unpivot([], ms, "measure", "v"))
-    return (long.groupBy("measure")
-            .agg(F.count("v").cast("bigint").alias("non_null"),
-                 F.median("v").cast("double").alias("median"),
-                 F.percentile("v", 0.8).cast("double").alias("p80"),
-                 F.mode("v", deterministic=True).cast("double").alias("mode")))
+    """Exact median, 0.8-quantile and mode of each numeric measure, found without
+    holding all values of a measure in one task."""
+    measures = measures or STAT_MEASURES
+    found = order_statistics(orders, measures, [0.5, 0.8])
+    rows = [(m, own.get("non_null", 0), own.get(0.5), own.get(0.8), own.get("mode")) for m in measures for own in [found.get(m, {})]]
+    return orders.sparkSession.createDataFrame(rows, "measure string, non_null bigint, median double, p80 double, mode double")
 
 
 def distance_time_correlation(orders: DataFrame) -> DataFrame:
