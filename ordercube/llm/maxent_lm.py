@@ -1,17 +1,15 @@
 """Language-model scores from a hashed maximum-entropy model.
 
-The softmax is factored by word class. A word's class follows from its ending:
-endings, in order, are cut into classes of about equal token counts, so a class
-holds words of like form. Their number grows with the vocabulary.
-
-The class is predicted from the last word (by its 64-bit hash) and the class of the
-word before it. Iterative scaling trains both: each last word has weights of its own,
-which depend on its own counts and the few weights that all words share, so words are
-fitted side by side in Arrow batches. Inside its class, a word's smoothed share is
-weighted by a feature of the last word and the word itself; with a Dirichlet prior
-around the shares, these weights follow from the counts. Counts cover every training
-text and stay in partitioned tables; scoring tasks hold those of the most frequent
-words and pairs, and all others are joined by feature.
+The softmax is factored: a word's class is predicted from the words before it, and the word
+then has its share of the class. Frequent words are classes of their own; the others are
+classed by their endings, in ranges of about equal token counts. Classes are leaves of a
+binary tree in which like endings are neighbours, so predicting one takes a handful of
+two-way decisions. Each decision weighs hashed features: the last word, the word skipped
+before it, and both. The numbers of classes and of weights grow with the vocabulary.
+
+Every task learns from its training texts by gradient steps on a copy of the weights, and
+the copies are averaged, each weight by how much a task saw of it. So only weights are
+exchanged, never counts of word pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +18,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -30,13 +27,15 @@ from pyspark.sql import functions as F
 from ordercube.llm.common import fold, keep_table, read_documents
 from ordercube.llm.text_batches import slices, words_of
 
-#: Words, last words with their weights, and pairs that every scoring task holds.
-KNOWN_WORDS, KNOWN_CONTEXTS, KNOWN_PAIRS = 1 << 17, 1 << 14, 1 << 18
-#: Weight of the prior, in tokens: for a last word's classes, and for the words in a class.
-CLASS_PRIOR, WORD_PRIOR = 2.0, 20.0
-#: Rounds of iterative scaling: of the shared weights, and of a last word's own.
-SHARED_ROUNDS, OWN_ROUNDS = 4, 8
-#: Odd multiplier that tells a pair's first word from its second.
+#: Words whose counts every task holds.
+KNOWN_WORDS = 1 << 17
+#: Classes of single words for each square root of a different word, and weights for each class.
+CLASSES_PER_ROOT, WEIGHTS_PER_CLASS = 16, 32
+#: Tokens in a gradient step, and what a weight counts as having seen before the first one.
+STEP_TOKENS, PRIOR = 8192, 2.0
+#: Features of a decision, and blocks that the weights are exchanged in.
+FEATURES, BLOCKS = 3, 64
+#: Odd multiplier of the hashes.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Last character (10 bits) and the one before it (6 bits).
 ENDINGS = 1 << 16
@@ -73,14 +72,14 @@ def tokens_of(texts: pa.Array) -> Tokens:
     return Tokens(hashes, endings, word, row)
 
 
-def contexts(tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token the word before it, the one before that, and the hash of its pair
-    with the first. Before a text begins, both words are the end token."""
+def contexts(tokens: Tokens) -> np.ndarray:
+    """Hashes of the features of each token: the word before it, the one before that, and
+    both. Before a text begins, both words are the end token."""
     end = len(tokens.hashes) - 1
     before = np.concatenate([[end], tokens.word[:-1]])
     skipped = np.where(before == end, end, np.concatenate([[end], before[:-1]]))
-    hashes = tokens.hashes.view(np.uint64)
-    return before, skipped, (hashes[before] * BASE + hashes[tokens.word]).view(np.int64)
+    last, other = (tokens.hashes.view(np.uint64)[w] for w in (before, skipped))
+    return np.stack([last, other * BASE + np.uint64(1), (last * BASE ^ other) * BASE])
 
 
 def find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,14 +90,6 @@ def find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, known[at] == keys
 
 
-def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, the place where each is first met, and their counts."""
-    codes, found = pd.factorize(keys)
-    first = np.empty(len(found), dtype=np.int64)
-    first[codes[::-1]] = np.arange(len(keys))[::-1]
-    return found, first, np.bincount(codes, minlength=len(found))
-
-
 def word_counts(texts: DataFrame) -> DataFrame:
     """Ending and count of every distinct token (by 64-bit hash) of the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,164 +112,145 @@ def class_of_endings(tokens: np.ndarray, classes: int) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Classes, and the counts of frequent words."""
+    """Counts of frequent words, and the class of every word."""
 
-    classes: np.ndarray  #: of each ending
-    size: np.ndarray  #: tokens that a class's smoothed shares are taken of
     known: np.ndarray  #: hashes, sorted
     counts: np.ndarray
-
-
-def context_counts(texts: DataFrame, words: Words) -> DataFrame:
-    """Counts of features (key, kind, n). With C classes, kinds below C are classes that
-    follow the word ``key``, the next C are classes skipped before it; kind 2C has pairs
-    of a skipped and a following class, and kind -1 pairs of words. For these, ``odds``
-    is the inverse of the second word's share times the prior; where the word is not
-    frequent, its count is still missing there and ``word`` names it."""
-    c = len(words.size)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, part in slices(batch):
-                t = tokens_of(part)
-                before, skipped, pairs = contexts(t)
-                kind = words.classes[t.endings]
-                at, found = find(words.known, t.hashes)
-                odds = words.size[kind] / WORD_PRIOR
-                if len(words.known):
-                    odds = np.where(found, odds / (words.counts[at] + 1), odds)
-                own, _, own_n = tally(np.concatenate([before * 2 * c + kind[t.word], before * 2 * c + c + kind[skipped]]))
-                both, _, both_n = tally(kind[skipped] * c + kind[t.word])
-                pair, first, pair_n = tally(pairs)
-                second, rest = t.word[first], len(own) + len(both)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([t.hashes[own // (2 * c)], both, pair])),
-                     pa.array(np.concatenate([own % (2 * c), np.full(len(both), 2 * c), np.full(len(pair), -1)]).astype(np.int32)),
-                     pa.array(np.concatenate([np.zeros(rest, dtype=np.int64), np.where(found[second], 0, t.hashes[second])])),
-                     pa.array(np.concatenate([np.zeros(rest), odds[second]]).astype(np.float32)),
-                     pa.array(np.concatenate([own_n, both_n, pair_n]))], ["key", "kind", "word", "odds", "n"])
-
-    return (texts.select("text").mapInArrow(run, "key long, kind int, word long, odds float, n long")
-            .groupBy("key", "kind").agg(F.max("word").alias("word"), F.max("odds").alias("odds"), F.sum("n").alias("n")))
+    own: np.ndarray  #: class of a known word that has its own, else -1
+    by_ending: np.ndarray  #: class of all other words with an ending
+    size: np.ndarray  #: tokens that the shares in a class are taken of
+
+    def classes(self, tokens: Tokens) -> np.ndarray:
+        at, found = find(self.known, tokens.hashes)
+        own = np.where(found, self.own[at] if len(self.known) else -1, -1)
+        return np.where(own >= 0, own, self.by_ending[tokens.endings])
+
+
+def group_words(known, tokens: np.ndarray, distinct: np.ndarray, alone: int) -> Words:
+    """Classes from the known words (word, ending, n) and the counts of tokens and different
+    words by ending. The ``alone`` most frequent words get their own."""
+    known = known.sort_values(["n", "word"], ascending=[False, True])
+    single = known[:alone]
+    rest = (tokens + distinct - np.bincount(single["ending"], single["n"] + 1, ENDINGS)).astype(np.int64)
+    few = len(single) // 64 + 16
+    grouped = class_of_endings(rest, few)
+    # Classes are numbered in the order of endings, so that neighbours in the tree are alike.
+    place = np.concatenate([single["ending"] * 2 + 1, 2 * np.searchsorted(grouped, np.arange(few))])
+    number = np.argsort(np.argsort(place, kind="stable"), kind="stable")
+    size = np.empty(len(place))
+    size[number] = np.concatenate([single["n"] + 1, np.bincount(grouped, rest, few) + 1])
+    known = known.assign(own=np.append(number[:len(single)], np.full(len(known) - len(single), -1))).sort_values("word")
+    return Words(*(known[c].to_numpy(np.int64) for c in ("word", "n", "own")), number[len(single):][grouped], size)
 
 
 @dataclass
-class Classes:
-    """What all last words share: each class's share of the tokens, and the weights of a
-    following class (column) after a skipped class (row)."""
-
-    share: np.ndarray
-    skip: np.ndarray
-
-    def counts(self, lists: pa.Array) -> np.ndarray:
-        """A row of 2C counts for each list of (kind, n); a null has none."""
-        c, flat = len(self.share), lists.flatten()
-        row = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
-        cell = row * 2 * c + flat.field("kind").to_numpy(zero_copy_only=False)
-        return np.bincount(cell, flat.field("n").to_numpy(zero_copy_only=False), len(lists) * 2 * c).reshape(-1, 2 * c)
-
-    def fit(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each last word the weights of the classes, their sums after each skipped
-        class, and how often each skipped class was met, prior included."""
-        c = len(self.share)
-        following, skipped = counts[:, :c] + CLASS_PRIOR * self.share, counts[:, c:] + CLASS_PRIOR * self.share
-        weights = following / following.sum(axis=1, keepdims=True)
-        for _ in range(OWN_ROUNDS):
-            weights = following / ((skipped / (weights @ self.skip.T)) @ self.skip)
-        return weights, weights @ self.skip.T, skipped
-
-    def tables(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 factors of each last word: by following class, and by skipped class."""
-        weights, sums, _ = self.fit(counts)
-        inside = 1 + counts[:, :len(self.share)] / WORD_PRIOR
-        return np.log10(weights / inside).astype(np.float32), -np.log10(sums).astype(np.float32)
-
-
-def train_classes(own: DataFrame, both: np.ndarray, share: np.ndarray) -> Classes:
-    """Shared weights for the last words' counts (word, counts)."""
-    c, shared = len(share), Classes(share, np.ones((len(share), len(share))))
-    seen = both + own.count() * CLASS_PRIOR * np.outer(share, share)
-
-    def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((c, c))
-        for batch in batches:
-            weights, sums, skipped = shared.fit(shared.counts(batch.column("counts")))
-            total += (skipped / sums).T @ weights
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(c * c)), pa.array(total.ravel())], ["cell", "n"])
-
-    for _ in range(SHARED_ROUNDS):
-        sums = own.select("counts").mapInArrow(expected, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-        if len(sums):
-            shared = Classes(share, seen / np.maximum(np.bincount(sums["cell"], sums["n"], c * c).reshape(c, c), 1e-300))
-    return shared
+class Tree:
+    """Decisions that lead to each class: for class c those from start[c] to start[c + 1]."""
+
+    start: np.ndarray
+    node: np.ndarray
+    right: np.ndarray  #: whether the class lies on the right
+    odds: np.ndarray  #: natural logarithm of the odds for right, whatever the context
+
+
+def class_tree(size: np.ndarray) -> Tree:
+    """A tree in the order of the classes, with short ways to large ones."""
+    share = size / size.sum()
+    above = np.concatenate([[0.0], np.cumsum(share)])
+    middle = above[:-1] + share / 2
+    depth = np.ceil(-np.log2(share)).astype(np.int64) + 1
+    found = []
+    for level in range(int(depth.max())):
+        own = np.flatnonzero(depth > level)
+        prefix = np.floor(middle[own] * 2.0 ** level)
+        low, half, high = (above[np.searchsorted(middle, (prefix + x) / 2.0 ** level)] for x in (0, 0.5, 1))
+        real = np.flatnonzero((half > low) & (high > half))
+        found.append((own[real], ((1 << level) + prefix[real]).astype(np.uint64), middle[own[real]] >= (prefix[real] + 0.5) / 2.0 ** level,
+                      np.log((high - half)[real] / (half - low)[real])))
+    owner, node, right, odds = map(np.concatenate, zip(*found))
+    order = np.argsort(owner, kind="stable")
+    return Tree(np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(size)))]), node[order] * BASE, right[order], odds[order])
 
 
 @dataclass
 class Model:
-    """What scoring tasks hold: the most frequent words, last words and pairs."""
-
     words: Words
-    shared: Classes
-    before: np.ndarray  #: hashes of last words, sorted
-    following: np.ndarray  #: their factors by following class
-    skipped: np.ndarray  #: and by skipped class
-    pairs: np.ndarray  #: hashes of pairs, sorted
-    weights: np.ndarray  #: log10 weights of the pairs
+    tree: Tree
+    weights: np.ndarray  #: as many as a power of two
+
+    def decisions(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Step by step the token of each decision, its place in the tree, the places of its
+        features' weights, and the odds that these give."""
+        kind, features = self.words.classes(tokens)[tokens.word], contexts(tokens)
+        shift = np.uint64(64 - int(len(self.weights)).bit_length() + 1)
+        for a in range(0, len(kind), STEP_TOKENS):
+            first = self.tree.start[kind[a:a + STEP_TOKENS]]
+            many = self.tree.start[kind[a:a + STEP_TOKENS] + 1] - first
+            row = np.repeat(np.arange(len(first)), many)
+            at = np.arange(len(row)) + np.repeat(first - np.cumsum(many) + many, many)
+            mixed = (features[:, a:a + STEP_TOKENS][:, row] ^ self.tree.node[at]) * BASE
+            place = ((mixed ^ mixed >> np.uint64(29)) * BASE >> shift).astype(np.int64)
+            yield row + a, at, place, self.tree.odds[at] + self.weights[place].sum(axis=0)
+
+
+def train(texts: DataFrame, start: Model) -> np.ndarray:
+    """Weights after every task has gone through its texts once."""
+    size = len(start.weights) // BLOCKS
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Model(start.words, start.tree, start.weights.copy())
+        seen = np.full(len(model.weights), PRIOR)
+        for batch in batches:
+            for _, part in slices(batch):
+                for _, at, place, odds in model.decisions(tokens_of(part)):
+                    chance = 1 / (1 + np.exp(-odds))
+                    np.add.at(seen, place.ravel(), np.tile(chance * (1 - chance), FEATURES))
+                    np.add.at(model.weights, place.ravel(), (((model.tree.right[at] - chance) / FEATURES) / seen[place]).ravel())
+        seen -= PRIOR
+        parts = [pa.array([x.astype(np.float32)[b * size:(b + 1) * size].tobytes() for b in range(BLOCKS)], pa.binary())
+                 for x in (model.weights * seen, seen)]
+        if seen.any():
+            yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS)), *parts], ["block", "weights", "seen"])
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, seen, block = np.zeros(size), np.zeros(size), 0
+        for batch in batches:
+            block = batch.column("block")[0].as_py()
+            for w, s in zip(batch.column("weights").to_pylist(), batch.column("seen").to_pylist()):
+                weights += np.frombuffer(w, np.float32)
+                seen += np.frombuffer(s, np.float32)
+        mean = (weights / np.maximum(seen, 1e-9)).astype(np.float32).tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([mean], pa.binary())], ["block", "weights"])
+
+    found = (texts.select("text").mapInArrow(learn, "block long, weights binary, seen binary")
+             .groupBy("block").applyInArrow(average, "block long, weights binary").collect())
+    blocks = {r["block"]: np.frombuffer(r["weights"], np.float32) for r in found}
+    return np.concatenate([blocks[b] for b in range(BLOCKS)]).astype(float) if blocks else start.weights
 
 
 def score_batches(texts: DataFrame, model: Model) -> DataFrame:
-    """For each row (doc_id, training, text): token numbers, sums over what the tasks hold,
-    and the words, contexts and pairs that they don't."""
+    """For each row (doc_id, training, text): token numbers, the sum of the logarithms of the
+    words' counts and that of what the model multiplies them by, and the words whose
+    counts the tasks don't hold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m, c = model, len(model.shared.share)
-        skip = np.log10(np.maximum(m.shared.skip, 1e-300))
+        words = model.words
         for batch in batches:
             for part, own in slices(batch):
                 n, t = len(own), tokens_of(own)
-                before, skipped, pairs = contexts(t)
-                at, found = find(m.words.known, t.hashes)
-                count = np.where(found, m.words.counts[at] if len(m.words.known) else 0, 0)
-                kind = m.words.classes[t.endings]
-                score = skip[kind[skipped], kind[t.word]] - np.log10(m.words.size)[kind][t.word]
-                held_at, held = (x[before] for x in find(m.before, t.hashes))
-                score[held] += (m.following[held_at[held], kind[t.word[held]]] + m.skipped[held_at[held], kind[skipped[held]]])
-                pair_at, pair_held = find(m.pairs, pairs)
-                score[pair_held] += m.weights[pair_at[pair_held]]
-
-                def lists(which: np.ndarray, values: pa.Array) -> pa.Array:
-                    ends = np.concatenate([[0], np.cumsum(np.bincount(t.row[which], minlength=n))]).astype(np.int32)
-                    return pa.ListArray.from_arrays(ends, values)
-
-                rare, other = np.flatnonzero(~found[t.word]), np.flatnonzero(~held)
-                cells = kind[skipped[other]] * c + kind[t.word[other]]
+                at, found = find(words.known, t.hashes)
+                count = np.where(found, words.counts[at] if len(words.known) else 0, 0)
+                factor = -np.bincount(t.row, np.log10(words.size)[words.classes(t)][t.word], n)
+                for token, at, _, odds in model.decisions(t):
+                    factor -= np.bincount(t.row[token], np.logaddexp(0, np.where(model.tree.right[at], -odds, odds)), n) / np.log(10)
+                rare = ~found[t.word]
+                ends = np.concatenate([[0], np.cumsum(np.bincount(t.row[rare], minlength=n))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("training"), pa.array(np.bincount(t.row, minlength=n)),
-                     pa.array(np.bincount(t.row, found[t.word], n).astype(np.int64)),
-                     pa.array(np.bincount(t.row, np.log10(count + 1.0)[t.word], n)), pa.array(np.bincount(t.row, score, n)),
-                     lists(rare, pa.array(t.hashes[t.word[rare]])),
-                     lists(other, pa.StructArray.from_arrays([pa.array(t.hashes[before[other]]), pa.array(cells)], ["word", "cell"])),
-                     lists(np.flatnonzero(~pair_held), pa.array(pairs[~pair_held]))],
-                    ["doc_id", "training", "n_tokens", "n_known", "shares", "factors", "rare", "contexts", "pairs"])
-
-    return texts.mapInArrow(run, "doc_id long, training boolean, n_tokens long, n_known long, shares double, factors double, "
-                                 "rare array<long>, contexts array<struct<word: long, cell: long>>, pairs array<long>")
-
-
-def score_contexts(asked: DataFrame, own: DataFrame, shared: Classes) -> DataFrame:
-    """Factors (row_id, factors) of the last words in ``asked`` (row_id, word, cell)."""
-    c = len(shared.share)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            following, skipped = shared.tables(shared.counts(batch.column("counts")))
-            asks = batch.column("asks")
-            word = np.repeat(np.arange(len(asks)), pc.list_value_length(asks).to_numpy(zero_copy_only=False))
-            row, cell = (asks.flatten().field(f).to_numpy(zero_copy_only=False) for f in ("row_id", "cell"))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row), pa.array((following[word, cell % c] + skipped[word, cell // c]).astype(np.float64))], ["row_id", "factors"])
+                     pa.array(np.bincount(t.row, found[t.word], n).astype(np.int64)), pa.array(np.bincount(t.row, np.log10(count + 1.0)[t.word], n)),
+                     pa.array(factor), pa.ListArray.from_arrays(ends, pa.array(t.hashes[t.word[rare]]))],
+                    ["doc_id", "training", "n_tokens", "n_known", "shares", "factor", "rare"])
 
-    asks = asked.groupBy("word").agg(F.collect_list(F.struct("row_id", "cell")).alias("asks"))
-    return asks.join(own, "word", "left").select("asks", "counts").mapInArrow(run, "row_id long, factors double")
+    return texts.mapInArrow(run, "doc_id long, training boolean, n_tokens long, n_known long, shares double, factor double, rare array<long>")
 
 
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:
@@ -303,47 +275,20 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     vocabulary = keep_table(word_counts(texts), "word-counts")
     endings = vocabulary.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
     tokens, distinct = (np.bincount(endings["ending"], endings[c], ENDINGS) for c in ("n", "words"))
-    c = max(round(distinct.sum() ** (1 / 3)), 2)
-    classes = class_of_endings(tokens, c)
-    known = most_frequent(vocabulary, KNOWN_WORDS).select("word", "n").toPandas().sort_values("word")
-    words = Words(classes, np.bincount(classes, tokens + distinct, c) + 1, known["word"].to_numpy(np.int64), known["n"].to_numpy(np.int64))
-
-    counts = keep_table(context_counts(texts, words), "context-counts")
-    own = keep_table(counts.where(F.col("kind").between(0, 2 * c - 1)).groupBy(F.col("key").alias("word"))
-                     .agg(F.collect_list(F.struct("kind", "n")).alias("counts")), "last-words")
-    both = counts.where(F.col("kind") == 2 * c).select("key", "n").toPandas()
-    share = np.bincount(classes, tokens, c) + 1
-    shared = train_classes(own, np.bincount(both["key"], both["n"], c * c).reshape(c, c), share / share.sum())
-
-    pairs = counts.where("kind = -1").select(F.col("key").alias("pair"), "word", "odds", "n")
-    weight = lambda odds: F.log10(1 + F.col("n") * odds).cast("float").alias("weight")
-    weights = keep_table(pairs.where("word = 0").select("pair", "n", weight(F.col("odds"))).unionByName(
-        pairs.where("word != 0").join(vocabulary.select("word", F.col("n").alias("times")), "word")
-        .select("pair", "n", weight(F.col("odds") / (F.col("times") + 1)))), "pair-weights")
-    held = most_frequent(weights, KNOWN_PAIRS).select("pair", "weight").toPandas().sort_values("pair")
-    before = (own.join(F.broadcast(most_frequent(vocabulary, KNOWN_CONTEXTS).select("word")), "word")
-              .select("word", "counts").toArrow().sort_by("word").combine_chunks())
-    lists = before.column("counts").combine_chunks()
-    following, skipped = shared.tables(shared.counts(lists))
-    model = Model(words, shared, before.column("word").to_numpy(), following, skipped,
-                  held["pair"].to_numpy(np.int64), held["weight"].to_numpy(np.float32))
+    total, alone = int(tokens.sum() + distinct.sum()) + 1, round(CLASSES_PER_ROOT * distinct.sum() ** 0.5)
+    words = group_words(most_frequent(vocabulary, KNOWN_WORDS).select("word", "ending", "n").toPandas(), tokens, distinct, alone)
+    bits = max(int(len(words.size) * WEIGHTS_PER_CLASS).bit_length(), 12)
+    model = Model(words, class_tree(words.size), np.zeros(1 << bits))
+    model.weights = train(texts, model)
 
     scored = keep_table(score_batches(rows, model).withColumn("row_id", F.monotonically_increasing_id()), "text-scores")
-    none, zero = F.lit(0).cast("long").alias("known"), F.lit(0.0)
     rare = (scored.select("row_id", F.explode("rare").alias("word")).join(vocabulary.select("word", "n"), "word")
-            .select("row_id", F.lit(1).cast("long").alias("known"), F.log10(F.col("n") + 1).alias("shares"), zero.alias("factors")))
-    other = score_contexts(scored.select("row_id", F.explode("contexts").alias("c")).select("row_id", "c.word", "c.cell"), own, shared)
-    paired = scored.select("row_id", F.explode("pairs").alias("pair")).join(weights.select("pair", "weight"), "pair")
-    joined = (rare.unionByName(other.select("row_id", none, zero.alias("shares"), "factors"))
-              .unionByName(paired.select("row_id", none, zero.alias("shares"), F.col("weight").cast("double").alias("factors")))
-              .groupBy("row_id").agg(*(F.sum(x).alias("more_" + x) for x in ("known", "shares", "factors"))))
-    shares = F.col("shares") + F.coalesce("more_shares", zero)
-    total = int(tokens.sum())
-    return scored.join(joined, "row_id", "left").select(
+            .groupBy("row_id").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_shares")))
+    shares = F.col("shares") + F.coalesce("more_shares", F.lit(0.0))
+    return scored.join(rare, "row_id", "left").select(
         "doc_id", "training", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (shares - F.col("n_tokens") * float(np.log10(total + int(distinct.sum()) + 1))).alias("base_score"),
-        (shares + F.col("factors") + F.coalesce("more_factors", zero)).alias("score"))
+        F.lit(int(tokens.sum())).cast("long").alias("train_tokens"),
+        (shares - F.col("n_tokens") * float(np.log10(total))).alias("base_score"), (shares + F.col("factor")).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

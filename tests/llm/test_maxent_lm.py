@@ -4,6 +4,9 @@ import math
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import xxhash
 from made_texts import table
 from ordercube.llm import maxent_lm
 from pyspark.sql import functions as F
@@ -38,14 +41,45 @@ def test_scores(spark, odd_texts, monkeypatch):
         assert all(r["score"] < 0 for r in rows)
 
 
-def test_words_in_a_class_follow_their_context(spark, monkeypatch):
-    # Made-up texts: "xa" and "ya" share an ending, so only the word before tells them apart.
+def test_words_follow_their_context(spark):
+    # Made-up texts: "xa" and "ya" are equally frequent, so only the word before tells them apart.
     texts = ["left xa right ya " * 20] * 30 + ["left xa right ya", "left ya right xa"]
-    for held in (1 << 14, 0):  # weights in the tasks, and joined by feature
-        monkeypatch.setattr(maxent_lm, "KNOWN_CONTEXTS", held)
-        monkeypatch.setattr(maxent_lm, "KNOWN_PAIRS", held)
-        score = {r["doc_id"]: r["score"] for r in maxent_lm.score_texts(table(spark, texts), F.col("doc_id") < 30).collect()}
-        assert score[30] > score[31] + 1
+    score = {r["doc_id"]: r["score"] for r in maxent_lm.score_texts(table(spark, texts), F.col("doc_id") < 30).collect()}
+    assert score[30] > score[31] + 1
+
+
+def test_model_score_against_plain_decisions():
+    """Chances of all classes add up to one in any context, and a text's score is their product."""
+    draw = np.random.default_rng(1)
+    size = draw.integers(1, 900, 50).astype(float)
+    tree = maxent_lm.class_tree(size)
+    ways = [{(int(n), bool(r)) for n, r in zip(tree.node[a:b], tree.right[a:b])} for a, b in zip(tree.start, tree.start[1:])]
+    assert len({frozenset(w) for w in ways}) == 50
+    odds = {int(n): o for n, o in zip(tree.node, tree.odds)}
+    chance = lambda way, more: np.prod([1 / (1 + np.exp(-(odds[n] + more(n)) * (1 if r else -1))) for n, r in way])
+    assert np.allclose([chance(w, lambda n: 0) for w in ways], size / size.sum())
+    assert np.isclose(sum(chance(w, lambda n: n % 7 - 3) for w in ways), 1)
+
+    known = pd.DataFrame({"word": [xxhash.xxh64_intdigest(w) for w in ("a", "b", "c", maxent_lm.END)], "n": [9, 5, 2, 3]})
+    known["word"] = known["word"].to_numpy(np.uint64).view(np.int64)
+    known["ending"] = maxent_lm.tokens_of(pa.array(["a b c"])).endings
+    counts = np.bincount(known["ending"], known["n"], maxent_lm.ENDINGS)
+    words = maxent_lm.group_words(known, counts, (counts > 0).astype(int), 3)
+    model = maxent_lm.Model(words, maxent_lm.class_tree(words.size), draw.normal(size=4096))
+    tokens = maxent_lm.tokens_of(pa.array(["b a c d", "", "a"]))
+    kind, features = words.classes(tokens)[tokens.word], maxent_lm.contexts(tokens)
+    want = np.zeros(len(kind))
+    for i, c in enumerate(kind):
+        for at in range(model.tree.start[c], model.tree.start[c + 1]):
+            total = model.tree.odds[at]
+            for f in features[:, i]:
+                mixed = (int(f) ^ int(model.tree.node[at])) * int(maxent_lm.BASE) % (1 << 64)
+                total += model.weights[(mixed ^ mixed >> 29) * int(maxent_lm.BASE) % (1 << 64) >> 52]
+            want[i] -= np.log1p(np.exp(-total if model.tree.right[at] else total))
+    got = np.zeros(len(kind))
+    for token, at, _, total in model.decisions(tokens):
+        np.add.at(got, token, -np.log1p(np.exp(np.where(model.tree.right[at], -total, total))))
+    assert np.allclose(got, want) and (want < 0).all()
 
 
 def test_without_training_texts(spark):
