@@ -35,8 +35,8 @@ CLASSES_PER_ROOT, WEIGHTS_PER_CLASS = 16, 32
 STEP_TOKENS, PRIOR = 8192, 2.0
 #: Features of a decision, and blocks that the weights are exchanged in.
 FEATURES, BLOCKS = 3, 64
-#: Odd multiplier of the hashes.
-BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Odd multipliers of the hashes.
+BASE, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint32(0x9E3779B1)
 #: Last character (10 bits) and the one before it (6 bits).
 ENDINGS = 1 << 16
 #: Stands for the end of a text; no word can hold it.
@@ -79,7 +79,8 @@ def contexts(tokens: Tokens) -> np.ndarray:
     before = np.concatenate([[end], tokens.word[:-1]])
     skipped = np.where(before == end, end, np.concatenate([[end], before[:-1]]))
     last, other = (tokens.hashes.view(np.uint64)[w] for w in (before, skipped))
-    return np.stack([last, other * BASE + np.uint64(1), (last * BASE ^ other) * BASE])
+    mixed = np.stack([last * BASE, (other + np.uint64(1)) * BASE, (last * BASE ^ other) * BASE])
+    return (mixed >> np.uint64(32)).astype(np.uint32)
 
 
 def find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,7 +149,7 @@ class Tree:
     """Decisions that lead to each class: for class c those from start[c] to start[c + 1]."""
 
     start: np.ndarray
-    node: np.ndarray
+    node: np.ndarray  #: hash of the place in the tree
     right: np.ndarray  #: whether the class lies on the right
     odds: np.ndarray  #: natural logarithm of the odds for right, whatever the context
 
@@ -165,11 +166,12 @@ def class_tree(size: np.ndarray) -> Tree:
         prefix = np.floor(middle[own] * 2.0 ** level)
         low, half, high = (above[np.searchsorted(middle, (prefix + x) / 2.0 ** level)] for x in (0, 0.5, 1))
         real = np.flatnonzero((half > low) & (high > half))
-        found.append((own[real], ((1 << level) + prefix[real]).astype(np.uint64), middle[own[real]] >= (prefix[real] + 0.5) / 2.0 ** level,
+        found.append((own[real], ((1 << level) + prefix[real]).astype(np.uint64) * BASE >> np.uint64(32), middle[own[real]] >= (prefix[real] + 0.5) / 2.0 ** level,
                       np.log((high - half)[real] / (half - low)[real])))
     owner, node, right, odds = map(np.concatenate, zip(*found))
     order = np.argsort(owner, kind="stable")
-    return Tree(np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(size)))]), node[order] * BASE, right[order], odds[order])
+    return Tree(np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(size)))]), node[order].astype(np.uint32), right[order],
+                odds[order].astype(np.float32))
 
 
 @dataclass
@@ -178,37 +180,52 @@ class Model:
     tree: Tree
     weights: np.ndarray  #: as many as a power of two
 
-    def decisions(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Step by step the token of each decision, its place in the tree, the places of its
-        features' weights, and the odds that these give."""
+    def decisions(self, tokens: Tokens) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Step by step the first token, where each token's decisions begin and end, their
+        places in the tree, and those of their features' weights."""
         kind, features = self.words.classes(tokens)[tokens.word], contexts(tokens)
-        shift = np.uint64(64 - int(len(self.weights)).bit_length() + 1)
+        shift = np.uint32(32 - int(len(self.weights)).bit_length() + 1)
         for a in range(0, len(kind), STEP_TOKENS):
             first = self.tree.start[kind[a:a + STEP_TOKENS]]
             many = self.tree.start[kind[a:a + STEP_TOKENS] + 1] - first
-            row = np.repeat(np.arange(len(first)), many)
-            at = np.arange(len(row)) + np.repeat(first - np.cumsum(many) + many, many)
-            mixed = (features[:, a:a + STEP_TOKENS][:, row] ^ self.tree.node[at]) * BASE
-            place = ((mixed ^ mixed >> np.uint64(29)) * BASE >> shift).astype(np.int64)
-            yield row + a, at, place, self.tree.odds[at] + self.weights[place].sum(axis=0)
+            ends = np.concatenate([[0], np.cumsum(many)])
+            at = np.arange(ends[-1]) + np.repeat(first - ends[:-1], many)
+            mixed = np.repeat(features[:, a:a + STEP_TOKENS], many, axis=1) ^ self.tree.node[at]
+            yield a, ends, at, (mixed * SPREAD >> shift).astype(np.int64)
+
+    def log_chances(self, tokens: Tokens) -> np.ndarray:
+        """Natural logarithm of each token's class probability."""
+        found = np.zeros(len(tokens.word))
+        for a, ends, at, place in self.decisions(tokens):
+            odds = self.tree.odds[at] + self.weights[place].sum(axis=0)
+            against = np.where(self.tree.right[at], -odds, odds)
+            loss = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+            found[a:a + len(ends) - 1] = -np.diff(np.concatenate([[0], np.cumsum(loss, dtype=float)])[ends])
+        return found
 
 
 def train(texts: DataFrame, start: Model) -> np.ndarray:
-    """Weights after every task has gone through its texts once."""
+    """Weights after every task has gone through its texts once.
+
+    A step moves a weight by its gradient over all that the weight has seen of its curvature.
+    Both sums share a complex number: the weight times what it has seen, and the latter.
+    """
     size = len(start.weights) // BLOCKS
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Model(start.words, start.tree, start.weights.copy())
-        seen = np.full(len(model.weights), PRIOR)
+        tree, sums = start.tree, (start.weights * PRIOR + PRIOR * 1j).astype(np.complex64)
         for batch in batches:
             for _, part in slices(batch):
-                for _, at, place, odds in model.decisions(tokens_of(part)):
-                    chance = 1 / (1 + np.exp(-odds))
-                    np.add.at(seen, place.ravel(), np.tile(chance * (1 - chance), FEATURES))
-                    np.add.at(model.weights, place.ravel(), (((model.tree.right[at] - chance) / FEATURES) / seen[place]).ravel())
-        seen -= PRIOR
-        parts = [pa.array([x.astype(np.float32)[b * size:(b + 1) * size].tobytes() for b in range(BLOCKS)], pa.binary())
-                 for x in (model.weights * seen, seen)]
+                for _, _, at, place in start.decisions(tokens_of(part)):
+                    held = sums[place]
+                    weights = held.real / held.imag
+                    chance = 1 / (1 + np.exp(-(tree.odds[at] + weights.sum(axis=0))))
+                    curve = chance * (1 - chance)
+                    held.real = weights * curve + (tree.right[at] - chance) / np.float32(FEATURES)
+                    held.imag = curve
+                    np.add.at(sums, place.ravel(), held.ravel())
+        seen = sums.imag - np.float32(PRIOR)
+        parts = [pa.array([x[b * size:(b + 1) * size].tobytes() for b in range(BLOCKS)], pa.binary()) for x in (sums.real / sums.imag * seen, seen)]
         if seen.any():
             yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS)), *parts], ["block", "weights", "seen"])
 
@@ -225,7 +242,7 @@ def train(texts: DataFrame, start: Model) -> np.ndarray:
     found = (texts.select("text").mapInArrow(learn, "block long, weights binary, seen binary")
              .groupBy("block").applyInArrow(average, "block long, weights binary").collect())
     blocks = {r["block"]: np.frombuffer(r["weights"], np.float32) for r in found}
-    return np.concatenate([blocks[b] for b in range(BLOCKS)]).astype(float) if blocks else start.weights
+    return np.concatenate([blocks[b] for b in range(BLOCKS)]) if blocks else start.weights
 
 
 def score_batches(texts: DataFrame, model: Model) -> DataFrame:
@@ -239,9 +256,7 @@ def score_batches(texts: DataFrame, model: Model) -> DataFrame:
                 n, t = len(own), tokens_of(own)
                 at, found = find(words.known, t.hashes)
                 count = np.where(found, words.counts[at] if len(words.known) else 0, 0)
-                factor = -np.bincount(t.row, np.log10(words.size)[words.classes(t)][t.word], n)
-                for token, at, _, odds in model.decisions(t):
-                    factor -= np.bincount(t.row[token], np.logaddexp(0, np.where(model.tree.right[at], -odds, odds)), n) / np.log(10)
+                factor = np.bincount(t.row, model.log_chances(t) / np.log(10) - np.log10(words.size)[words.classes(t)][t.word], n)
                 rare = ~found[t.word]
                 ends = np.concatenate([[0], np.cumsum(np.bincount(t.row[rare], minlength=n))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -278,7 +293,7 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     total, alone = int(tokens.sum() + distinct.sum()) + 1, round(CLASSES_PER_ROOT * distinct.sum() ** 0.5)
     words = group_words(most_frequent(vocabulary, KNOWN_WORDS).select("word", "ending", "n").toPandas(), tokens, distinct, alone)
     bits = max(int(len(words.size) * WEIGHTS_PER_CLASS).bit_length(), 12)
-    model = Model(words, class_tree(words.size), np.zeros(1 << bits))
+    model = Model(words, class_tree(words.size), np.zeros(1 << bits, dtype=np.float32))
     model.weights = train(texts, model)
 
     scored = keep_table(score_batches(rows, model).withColumn("row_id", F.monotonically_increasing_id()), "text-scores")

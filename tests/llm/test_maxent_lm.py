@@ -73,13 +73,9 @@ def test_model_score_against_plain_decisions():
         for at in range(model.tree.start[c], model.tree.start[c + 1]):
             total = model.tree.odds[at]
             for f in features[:, i]:
-                mixed = (int(f) ^ int(model.tree.node[at])) * int(maxent_lm.BASE) % (1 << 64)
-                total += model.weights[(mixed ^ mixed >> 29) * int(maxent_lm.BASE) % (1 << 64) >> 52]
+                total += model.weights[(int(f) ^ int(model.tree.node[at])) * int(maxent_lm.SPREAD) % (1 << 32) >> 20]
             want[i] -= np.log1p(np.exp(-total if model.tree.right[at] else total))
-    got = np.zeros(len(kind))
-    for token, at, _, total in model.decisions(tokens):
-        np.add.at(got, token, -np.log1p(np.exp(np.where(model.tree.right[at], -total, total))))
-    assert np.allclose(got, want) and (want < 0).all()
+    assert np.allclose(model.log_chances(tokens), want, atol=1e-5) and (want < 0).all()
 
 
 def test_without_training_texts(spark):
