@@ -48,10 +48,11 @@ def bounded_sample(rows: DataFrame, label: str, most: int) -> DataFrame:
     """At most ``most`` rows of each label, numbered from 1 (``turn``) by a hash of doc_id.
 
     Hashes too high to be chosen are left out before the ranking, so that no more than
-    a few times ``most`` rows of a label meet in one task.
+    a few times ``most`` rows of a label meet in one task. The labels' sizes, one row each,
+    are held by every task.
     """
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     sizes = rows.groupBy(F.col(label).alias("of")).agg(F.count("*").alias("size"))
-    few = rows.join(sizes, F.col(label) == F.col("of")).where(share * F.col("size") <= 2 * most + 100).drop("of", "size")
+    few = rows.join(F.broadcast(sizes), F.col(label) == F.col("of")).where(share * F.col("size") <= 2 * most + 100).drop("of", "size")
     turn = Window.partitionBy(label).orderBy(share, "doc_id")
     return few.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= most)

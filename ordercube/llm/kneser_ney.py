@@ -91,7 +91,8 @@ class CharacterModels:
             codes, shorter = pd.factorize(above & (1 << CHAR_BITS * k) - 1, sort=True)
             tables.append((shorter, np.stack([np.bincount(codes, c > 0, len(shorter)) for c in seen.T], axis=1)))
         self.levels: list[Level] = []
-        for k, (keys, seen) in enumerate(reversed(tables), start=1):
+        self.order, self.classes = order, counts.shape[1]
+        for k, (keys, seen) in enumerate(reversed(tables) if len(ngrams) else (), start=1):
             if k <= shared:
                 seen = np.repeat(seen.sum(axis=1, keepdims=True), seen.shape[1], axis=1)
             once, twice = (seen == 1).sum(axis=0), (seen == 2).sum(axis=0)
@@ -105,12 +106,12 @@ class CharacterModels:
             own = np.maximum(seen - discount, 0) / np.maximum(total, 1)[at] + spare[at] * lower
             self.levels.append(Level(keys, np.log(np.maximum(own, TINY)).astype(np.float32),
                                      contexts, np.log(np.maximum(spare, TINY)).astype(np.float32)))
-        self.order, self.classes = order, counts.shape[1]
 
     def log_probability(self, keys: np.ndarray, k: int) -> np.ndarray:
-        """Natural log-probability of each n-gram's last character, by class."""
-        if not k:
-            return np.full((len(keys), 1), -CHAR_BITS * np.log(2), dtype=np.float32)
+        """Natural log-probability of each n-gram's last character, by class. Without any
+        texts to learn from, all characters are equally likely."""
+        if not k or not self.levels and k == self.order:
+            return np.full((len(keys), self.classes), -CHAR_BITS * np.log(2), dtype=np.float32)
         level = self.levels[k - 1]
         at, found = _find(level.ngrams, keys)
         out = level.probability[at]

@@ -64,7 +64,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` has doc_id and toxic (0 or 1; null is no label; of several labels of
     a document the highest counts), and at most ``LABELLED_TEXTS`` of each class are
     used. Null and empty texts are scored like any other, with nothing in their
-    favour. If only one class is labelled every score is that class, and 0 without
+    favour. With too few labels to hold texts of both classes back, the same texts train
+    and calibrate. If only one class is labelled every score is that class, and 0 without
     labels. Returns doc_id and score.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -76,8 +77,12 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     sample = bounded_sample(known, "label", LABELLED_TEXTS).withColumn(
         "calibrates", F.col("turn") % CALIBRATION_PART == 0)
     texts = rows.join(F.broadcast(sample), "doc_id")
-    models = train_models(class_counts(texts.where("NOT calibrates").select("label", "text")), 2, SHARED_ORDERS)
-    measured = contrasts(texts.where("calibrates"), models, "label").withColumn(
+    present = {(r["label"], r["calibrates"]) for r in texts.select("label", "calibrates").distinct().collect()}
+    if len({label for label, _ in present}) < 2:
+        return rows.select("doc_id", F.lit(float(max(present, default=(0,))[0])).alias("score"))
+    learning, held_back = (texts.where("NOT calibrates"), texts.where("calibrates")) if len(present) == 4 else (texts, texts)
+    models = train_models(class_counts(learning.select("label", "text")), 2, SHARED_ORDERS)
+    measured = contrasts(held_back, models, "label").withColumn(
         "weight", F.when(F.col("label") == 1, sizes[1] / min(sizes[1], LABELLED_TEXTS))
         .otherwise(sizes[0] / min(sizes[0], LABELLED_TEXTS)))
     fitted = LogisticRegression(labelCol="label", weightCol="weight", regParam=1e-3, maxIter=50).fit(

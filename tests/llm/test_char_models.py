@@ -52,3 +52,18 @@ def test_toxicity_of_held_out_texts(spark, odd_texts):
     assert np.mean([(got[i] >= 0.5) == (i % 6 == 0) for i in range(400, 600)]) > 0.98
     odd = toxicity.score_toxicity(table(spark, odd_texts), labels.where("toxic = 0"))
     assert {r["score"] for r in odd.collect()} == {0.0}
+
+
+def test_few_or_blank_labelled_texts(spark):
+    """Two labels of each class, labels of documents that don't exist, and labelled texts without words."""
+    docs = table(spark, [text("aa", i, 40, ["zwodwit"] * (i % 2)) for i in range(8)] + [" ", "", None, "\n"])
+    labels = spark.createDataFrame([(0, 0), (1, 1), (2, 0), (3, 1)], "doc_id long, toxic int")
+    score = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert len(score) == 12 and all(0 <= s <= 1 for s in score.values()) and score[5] > score[4]
+    for ids, want in (("doc_id + 100", 0), ("if(toxic = 1, doc_id, doc_id + 100)", 1)):
+        missing = labels.selectExpr(f"{ids} AS doc_id", "toxic")
+        assert {r["score"] for r in toxicity.score_toxicity(docs, missing).collect()} == {want}
+    blank = labels.selectExpr("doc_id + 8 AS doc_id", "toxic")
+    assert toxicity.score_toxicity(docs, blank).where("score BETWEEN 0 AND 1").count() == 12
+    found = language_id.identify_language(docs, docs.where("doc_id >= 8").withColumn("lang", F.lit("aa"))).collect()
+    assert {r["lang_pred"] for r in found if r["doc_id"] < 8} == {"aa"} and len(found) == 12
