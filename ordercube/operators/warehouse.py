@@ -14,6 +14,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordercube.operators.ordering import positions
+
 # Dimension name → (surrogate key column, natural key columns, extra attributes).
 DIMENSIONS = {
     "dim_time": ("time_id", ["order_date", "hour"], ["year", "month", "day", "weekday", "is_weekend", "is_peak"]),
@@ -56,6 +58,18 @@ def dimension(attrs: DataFrame, name: str) -> DataFrame:
             .select(F.monotonically_increasing_id().alias(key), *cols))
 
 
+def new_members(attrs: DataFrame, name: str, known: DataFrame | None) -> DataFrame:
+    """Members of the dimension that ``known`` lacks, numbered on from its highest key."""
+    key, natural, extra = DIMENSIONS[name]
+    members, highest = attrs.select(*natural, *extra).dropDuplicates(natural), -1
+    if known is not None:
+        own = known.select(*[F.col(c).alias(f"_{c}") for c in natural])
+        members = members.join(own, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in natural]), "left_anti")
+        highest = known.agg(F.max(key)).first()[0]
+        highest = -1 if highest is None else highest
+    return positions(members, *natural).select((F.col("position") + highest + 1).cast("long").alias(key), *natural, *extra)
+
+
 def fact(attrs: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     """One row per order with the keys of the written dimensions."""
     for name, (key, natural, _) in DIMENSIONS.items():
