@@ -35,8 +35,11 @@ CLASSES_PER_ROOT, WEIGHTS_PER_CLASS = 16, 32
 STEP_TOKENS, PRIOR = 8192, 2.0
 #: Features of a decision, and blocks that the weights are exchanged in.
 FEATURES, BLOCKS = 3, 64
-#: Odd multipliers of the hashes.
-BASE, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint32(0x9E3779B1)
+#: Levels of the tree whose weights for a feature lie side by side, so that a way down the tree
+#: reads few places of memory.
+LEVELS = 3
+#: Odd multiplier of the hashes.
+BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Last character (10 bits) and the one before it (6 bits).
 ENDINGS = 1 << 16
 #: Stands for the end of a text; no word can hold it.
@@ -59,11 +62,11 @@ def tokens_of(texts: pa.Array) -> Tokens:
     n = len(texts)
     words, rows = words_of(pc.ascii_lower(texts))
     words = words.dictionary_encode()
-    distinct = words.dictionary.to_pylist() + [END]
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in distinct], dtype=np.uint64).view(np.int64)
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist() + [END]
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct)).view(np.int64)
     gap = "\0\0"
     points = np.frombuffer((gap + gap.join(distinct)).encode("utf-32-le"), dtype="<u4").astype(np.int64)
-    last = np.cumsum([len(w) + len(gap) for w in distinct]) - 1
+    last = np.cumsum(np.fromiter(map(len, distinct), np.int64, len(distinct)) + len(gap)) - 1
     endings = np.minimum(points[last], 1023) << 6 | points[last - 1] & 63
     word, row = np.full(len(rows) + n, len(distinct) - 1), np.zeros(len(rows) + n, dtype=np.int64)
     place = np.arange(len(rows)) + rows
@@ -72,6 +75,11 @@ def tokens_of(texts: pa.Array) -> Tokens:
     return Tokens(hashes, endings, word, row)
 
 
+def places(values: np.ndarray) -> np.ndarray:
+    """Hashes of 32 bits that leave room for a place among neighbouring weights."""
+    return (values.astype(np.uint64) * BASE >> np.uint64(32)).astype(np.int64) >> LEVELS << LEVELS
+
+
 def contexts(tokens: Tokens) -> np.ndarray:
     """Hashes of the features of each token: the word before it, the one before that, and
     both. Before a text begins, both words are the end token."""
@@ -79,8 +87,7 @@ def contexts(tokens: Tokens) -> np.ndarray:
     before = np.concatenate([[end], tokens.word[:-1]])
     skipped = np.where(before == end, end, np.concatenate([[end], before[:-1]]))
     last, other = (tokens.hashes.view(np.uint64)[w] for w in (before, skipped))
-    mixed = np.stack([last * BASE, (other + np.uint64(1)) * BASE, (last * BASE ^ other) * BASE])
-    return (mixed >> np.uint64(32)).astype(np.uint32)
+    return places(np.stack([last, other + np.uint64(1), last * BASE ^ other]))
 
 
 def find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +156,7 @@ class Tree:
     """Decisions that lead to each class: for class c those from start[c] to start[c + 1]."""
 
     start: np.ndarray
-    node: np.ndarray  #: hash of the place in the tree
+    node: np.ndarray  #: hash of the subtree that the decision belongs to, and its place there
     right: np.ndarray  #: whether the class lies on the right
     odds: np.ndarray  #: natural logarithm of the odds for right, whatever the context
 
@@ -166,11 +173,13 @@ def class_tree(size: np.ndarray) -> Tree:
         prefix = np.floor(middle[own] * 2.0 ** level)
         low, half, high = (above[np.searchsorted(middle, (prefix + x) / 2.0 ** level)] for x in (0, 0.5, 1))
         real = np.flatnonzero((half > low) & (high > half))
-        found.append((own[real], ((1 << level) + prefix[real]).astype(np.uint64) * BASE >> np.uint64(32), middle[own[real]] >= (prefix[real] + 0.5) / 2.0 ** level,
+        top, below = np.divmod(prefix[real].astype(np.int64), 1 << level % LEVELS)
+        node = places((1 << level // LEVELS * LEVELS) + top) + (1 << level % LEVELS) + below
+        found.append((own[real], node, middle[own[real]] >= (prefix[real] + 0.5) / 2.0 ** level,
                       np.log((high - half)[real] / (half - low)[real])))
     owner, node, right, odds = map(np.concatenate, zip(*found))
     order = np.argsort(owner, kind="stable")
-    return Tree(np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(size)))]), node[order].astype(np.uint32), right[order],
+    return Tree(np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(size)))]), node[order], right[order],
                 odds[order].astype(np.float32))
 
 
@@ -183,23 +192,22 @@ class Model:
     def decisions(self, tokens: Tokens) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Step by step the first token, where each token's decisions begin and end, their
         places in the tree, and those of their features' weights."""
-        kind, features = self.words.classes(tokens)[tokens.word], contexts(tokens)
-        shift = np.uint32(32 - int(len(self.weights)).bit_length() + 1)
+        kind, last = self.words.classes(tokens)[tokens.word], len(self.weights) - 1
+        features, node = contexts(tokens) & last, self.tree.node & last
         for a in range(0, len(kind), STEP_TOKENS):
             first = self.tree.start[kind[a:a + STEP_TOKENS]]
             many = self.tree.start[kind[a:a + STEP_TOKENS] + 1] - first
             ends = np.concatenate([[0], np.cumsum(many)])
             at = np.arange(ends[-1]) + np.repeat(first - ends[:-1], many)
-            mixed = np.repeat(features[:, a:a + STEP_TOKENS], many, axis=1) ^ self.tree.node[at]
-            yield a, ends, at, (mixed * SPREAD >> shift).astype(np.int64)
+            yield a, ends, at, np.repeat(features[:, a:a + STEP_TOKENS], many, axis=1) ^ node[at]
 
     def log_chances(self, tokens: Tokens) -> np.ndarray:
         """Natural logarithm of each token's class probability."""
         found = np.zeros(len(tokens.word))
         for a, ends, at, place in self.decisions(tokens):
-            odds = self.tree.odds[at] + self.weights[place].sum(axis=0)
+            odds = self.tree.odds[at] + self.weights.take(place, mode="wrap").sum(axis=0)
             against = np.where(self.tree.right[at], -odds, odds)
-            loss = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+            loss = np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
             found[a:a + len(ends) - 1] = -np.diff(np.concatenate([[0], np.cumsum(loss, dtype=float)])[ends])
         return found
 
@@ -217,7 +225,7 @@ def train(texts: DataFrame, start: Model) -> np.ndarray:
         for batch in batches:
             for _, part in slices(batch):
                 for _, _, at, place in start.decisions(tokens_of(part)):
-                    held = sums[place]
+                    held = sums.take(place, mode="wrap")
                     weights = held.real / held.imag
                     chance = 1 / (1 + np.exp(-(tree.odds[at] + weights.sum(axis=0))))
                     curve = chance * (1 - chance)

@@ -73,7 +73,7 @@ def test_model_score_against_plain_decisions():
         for at in range(model.tree.start[c], model.tree.start[c + 1]):
             total = model.tree.odds[at]
             for f in features[:, i]:
-                total += model.weights[(int(f) ^ int(model.tree.node[at])) * int(maxent_lm.SPREAD) % (1 << 32) >> 20]
+                total += model.weights[(int(f) ^ int(model.tree.node[at])) % 4096]
             want[i] -= np.log1p(np.exp(-total if model.tree.right[at] else total))
     assert np.allclose(model.log_chances(tokens), want, atol=1e-5) and (want < 0).all()
 
