@@ -5,12 +5,14 @@ fingerprints within the radius agree on at least two of a few bit blocks, so
 fingerprints are dealt into shards by each pair of blocks and every shard gets its
 own BK-tree: children are keyed by their Hamming distance to the parent, and a
 search follows only edges within the radius of its own distance. Trees stay where
-their shard lies, since all trees together grow with the corpus.
+their shard lies, since all trees together grow with the corpus. A shard too full for
+one tree is dealt again, by pairs of blocks of the bits that its members may differ in.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -27,8 +29,8 @@ SHINGLE_WORDS = 3
 RADIUS = 3
 BITS = 64
 SEED = 42
-#: Fingerprints in one tree; a fuller shard is searched through masked bits instead.
-TREE_SIZE = 4096
+#: Fingerprints in one tree, and free bits that can't tell more apart.
+TREE_SIZE, TREE_BITS = 4096, 12
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -101,11 +103,13 @@ def tree_links(members: list[int], radius: int) -> list[tuple[int, int]]:
     return links
 
 
-def block_masks(radius: int) -> list[int]:
-    """Bit masks of all pairs of blocks; two fingerprints within ``radius`` agree under one of them."""
-    cuts = [BITS * i // (radius + 2) for i in range(radius + 3)]
-    blocks = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
-    return [a | b for a, b in combinations(blocks, 2)]
+def finer_masks(mask: int, radius: int) -> list[int]:
+    """``mask`` with each pair of blocks of its free bits added. Two fingerprints within
+    ``radius`` that agree under ``mask`` also agree under one of these."""
+    free = [1 << i for i in range(BITS) if not mask >> i & 1]
+    cuts = [len(free) * i // (radius + 2) for i in range(radius + 3)]
+    blocks = [sum(free[a:b]) for a, b in zip(cuts, cuts[1:])]
+    return [mask | a | b for a, b in combinations(blocks, 2)]
 
 
 def _signed(value: int) -> int:
@@ -116,16 +120,10 @@ def linked_fingerprints(distinct: DataFrame, radius: int = RADIUS, tree_size: in
     """Links (a, b) between distinct fingerprints that join every group whose
     members reach each other in steps of at most ``radius`` bits.
 
-    A shard above ``tree_size`` is not held by one task. Its fingerprints are
-    grouped under every choice of ``radius`` cleared bits outside the shard's
-    blocks: exactly those within the radius meet, in groups of 2 ** radius at most.
+    Members of a shard agree under its mask. Those of shards above ``tree_size`` are dealt
+    into shards with finer masks, until every shard fits a tree: each round fixes two
+    fifths of the free bits (for three bits of radius), so a few rounds are enough.
     """
-    masks = block_masks(radius)
-    keyed = distinct.select("fingerprint", F.posexplode(F.array(
-        *(F.col("fingerprint").bitwiseAND(F.lit(_signed(m))) for m in masks))).alias("blocks", "key"))
-    sizes = keyed.groupBy("blocks", "key").agg(F.count("*").alias("members")).where("members > 1")
-    crowded = keyed.join(sizes, ["blocks", "key"])
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [pair for shard in batch.column("shard").to_pylist()
@@ -133,20 +131,21 @@ def linked_fingerprints(distinct: DataFrame, radius: int = RADIUS, tree_size: in
             pairs = np.array(found, dtype=np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    in_trees = (crowded.where(F.col("members") <= tree_size).groupBy("blocks", "key")
-                .agg(F.collect_list("fingerprint").alias("shard")).select("shard").mapInArrow(search, "a long, b long"))
-
-    near = crowded.where(F.col("members") > tree_size).select(
-        "fingerprint", "blocks", F.lit(0).cast("long").alias("cleared"), F.lit(-1).alias("bit"))
-    outside = F.array(*(F.array(*(F.lit(i) for i in range(BITS) if not m >> i & 1)) for m in masks))
-    for _ in range(radius):
-        later = F.filter(F.get(outside, F.col("blocks")), lambda i: i > F.col("bit"))
-        near = near.select("fingerprint", "blocks", "cleared", F.explode(later).alias("bit")).withColumn(
-            "cleared", F.col("cleared").bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))))
-    by_bits = (near.groupBy("blocks", "cleared", F.col("fingerprint").bitwiseAND(F.bitwise_not("cleared")).alias("rest"))
-               .agg(F.collect_list("fingerprint").alias("near")).where(F.size("near") > 1)
-               .select(F.explode("near").alias("a"), F.array_min("near").alias("b")).where("a != b"))
-    return in_trees.union(by_bits)
+    crowded = (F.col("members") > tree_size) & (F.bit_count(F.bitwise_not("mask")) > TREE_BITS)
+    rows, masks, links = distinct.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], []
+    while masks:
+        finer = distinct.sparkSession.createDataFrame(
+            [(m, _signed(f)) for m in masks for f in finer_masks(m % (1 << BITS), radius)], "mask long, finer long")
+        keyed = rows.join(F.broadcast(finer), "mask").select(
+            "fingerprint", F.col("finer").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("finer")).alias("key"))
+        sizes = keep_table(keyed.groupBy("mask", "key").agg(F.count("*").alias("members")).where("members > 1"), "shard-sizes")
+        # Two ways of dealing can lead to the same shard, so its members are a set.
+        links.append(keyed.join(sizes.where(~crowded), ["mask", "key"], "left_semi").groupBy("mask", "key")
+                     .agg(F.collect_set("fingerprint").alias("shard")).select("shard").mapInArrow(search, "a long, b long"))
+        masks = [r["mask"] for r in sizes.where(crowded).select("mask").distinct().collect()]
+        if masks:
+            rows = keep_table(keyed.join(sizes.where(crowded), ["mask", "key"], "left_semi").select("fingerprint", "mask"), "crowded-shards")
+    return reduce(DataFrame.union, links)
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:

@@ -46,7 +46,9 @@ def test_chains_and_crowded_shards(spark):
             values.append(value)
             for _ in range(draw.choice([1, 3, 4])):
                 value ^= 1 << draw.randrange(64)
-    values = list(dict.fromkeys(values))
+    # A dense spot: these differ in 26 neighbouring bits only.
+    spot = draw.getrandbits(64) >> 26 << 26
+    values = list(dict.fromkeys(values + [spot | draw.getrandbits(26) for _ in range(300)]))
     table_ = spark.createDataFrame([(v - (1 << 64) if v >> 63 else v,) for v in values], "fingerprint long")
     expected = plain_groups(values)
     for tree_size in (4096, 2):
@@ -56,6 +58,18 @@ def test_chains_and_crowded_shards(spark):
         assert len(set(zip(own, expected))) == len(set(own)) == len(set(expected))
 
 
+def test_close_fingerprints_agree_under_a_finer_mask():
+    draw = random.Random(6)
+    mask = 0
+    while (free := [i for i in range(64) if not mask >> i & 1])[nd.TREE_BITS:]:
+        masks = nd.finer_masks(mask, 3)
+        assert len(masks) == 10 and all(m & mask == mask and m.bit_count() > mask.bit_count() for m in masks)
+        for _ in range(200):
+            apart = sum(1 << i for i in draw.sample(free, 3))
+            assert any(not apart & m for m in masks)
+        mask = draw.choice(masks)
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = [prose(1, 200), prose(2, 200), prose(1, 200), None, ""]
     left = nd.drop_near_duplicates(table(spark, texts))
