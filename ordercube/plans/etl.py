@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 from ordercube.operators import clean as CL
 from ordercube.operators.current import latest_versions, merge_latest, version_conflicts
 from ordercube.operators.features import ORDER_COLUMNS, add_features
-from ordercube.plans.orders import featured_orders
+from ordercube.plans.orders import current_orders_from, featured_orders
 from ordercube.plans.store import orders_for
 from ordercube.session import fresh_dir
 from ordercube.sources.csv_lines import load_order_lines, load_report
+from ordercube.sources.order_tables import as_order_records, column_report
 from ordercube.sources.tables import ORDER_FIELDS, read_orders, read_table
 
 
@@ -192,3 +194,13 @@ def orders_backfill_merge(spark: SparkSession, base: str, target: str | None = N
                      .withColumn("origin", F.lit("file"))))
     merged.write.parquet(f"{target}/orders")
     return spark.read.parquet(f"{target}/orders")
+
+
+def merge_order_tables(tables: dict[str, DataFrame], report: str) -> DataFrame:
+    """Current orders over several order tables, whatever their columns are called.
+
+    Which column gave each field of each table, and which fields are missing, is
+    written to the new Parquet table ``report``.
+    """
+    column_report(tables).coalesce(1).write.parquet(report)
+    return current_orders_from(reduce(DataFrame.unionByName, map(as_order_records, tables.values())))
