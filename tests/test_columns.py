@@ -26,6 +26,17 @@ def test_plain_number(spark):
     assert got == [4.5, None, None, None, None, None, 1000.0, -4.0, 0.5, 5.0, 2.0, None, None, None, None]
 
 
+def test_values_are_worked_out_once(spark):
+    df = spark.createDataFrame([("5",)], "v string").select(C.in_range_number(C.normalise_text("v"), 0, 180).alias("x"))
+    plan = df._jdf.queryExecution().analyzed().toString()
+    assert plan.count(C.PLAIN_NUMBER) == 1 and plan.count("trim(") == 1
+
+
+def test_trimming(spark):
+    got = one_col(spark, ["a", "~", "!", " a", "a\t", "\u00a0a b\u2003", "\x85", "é ", " é", "é", "\x7fa", "a\x00", "", None], C.strip_text)
+    assert got == ["a", "~", "!", "a", "a", "a b", "", "é", "é", "é", "\x7fa", "a\x00", "", None]
+
+
 def test_order_date(spark):
     got = one_col(spark, ["05-01-2026", "05/01/2026", "2026-01-05", "31-02-2026", "bad", "2026/01/05", None],
                   C.parse_order_date)
