@@ -11,8 +11,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import diff_frames, duck_for
+from ordercube.operators.clean import clean_orders
+from ordercube.operators.features import add_features
+from ordercube.plans import etl
 from ordercube.plans.orders import current_orders
-from ordercube.sources.tables import read_orders
+from ordercube.sources.tables import RAW_ORDER_COLUMNS, read_orders
 from ordercube.streaming import orders as streams
 
 
@@ -73,3 +76,22 @@ def test_table_folders_and_single_files_give_the_batch_result(spark, sf0001, sf0
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert diff_frames(windows, duck_for(sf0001).execute(S.load("hourly_delay_stream")).fetchdf()) == []
+
+
+def test_large_parts_are_written_by_several_tasks(spark, tmp_path):
+    raw = spark.range(0, 20000, 1, 8).select(
+        *[{"order_code": F.format_string("O%d", "id"), "courier_code": F.sha2(F.col("id").cast("string"), 256),
+           "time_taken_min": F.lit("30"), "landed_at": F.lit("2026-01-05 10:00:00").cast("timestamp_ntz")}
+          .get(c, F.lit(None).cast("string")).alias(c) for c in RAW_ORDER_COLUMNS])
+    batch = add_features(clean_orders(raw))
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        etl.upsert_batch(spark, str(tmp_path / "orders"), batch, 1, parts=2)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert all(len(list(p.glob("*.parquet"))) > 1 for p in (tmp_path / "orders/data/batch=1").glob("part=*"))
+    assert etl.read_current(spark, str(tmp_path / "orders")).count() == 20000
