@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ordercube.functions import columns as C
+from ordercube.operators.clean import coerce, normalise
+from ordercube.sources.tables import RAW_ORDER_SCHEMA
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -68,3 +70,18 @@ def test_sla_threshold_is_checked():
 def test_delay_band(spark):
     got = one_col(spark, [None, 25.0, 25.5, 35.0, 35.5, 45.0, 46.0], C.delay_band, "double")
     assert got == ["unknown", "on-time", "at-risk", "at-risk", "delayed", "delayed", "severely-delayed"]
+
+
+def test_cleaning_interprets_few_columns(spark):
+    """Spark interprets higher-order functions; most columns are cleaned by compiled code."""
+    raw = spark.createDataFrame([], RAW_ORDER_SCHEMA)
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    plan = coerce(normalise(raw))._jdf.queryExecution().analyzed().toString()
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count("lambdafunction(") < 15
+
+
+def test_order_date_by_its_separator(spark):
+    day = dt.datetime(2022, 2, 1)
+    got = one_col(spark, ["01-02-2022", "01/02/2022", "2022-02-01", "01-02/2022", "1-2-2022", "31-02-2022", "", None], C.parse_order_date)
+    assert got == [day, day, day, None, None, None, None, None]
