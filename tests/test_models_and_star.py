@@ -213,3 +213,12 @@ def test_many_category_levels(spark, sf0001):
     names = CL.feature_names(levels)
     on = {names[i] for i, v in enumerate(encoded["features"].toArray()) if v == 1 and names[i].startswith("city_")}
     assert on == ({"city_" + encoded["city"]} if encoded["city"] != levels["city"][0] else set())
+
+
+def test_training_joins_needless_partitions(spark):
+    from ordercube.operators.mining import classifier as CL
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, 1, 5 * cores)
+    assert CL.spread(many, 1000).rdd.getNumPartitions() == cores
+    assert CL.spread(many, 3 * cores * CL.ROWS_PER_TASK).rdd.getNumPartitions() == 3 * cores
+    assert CL.spread(many, 1000).count() == 1000
