@@ -83,3 +83,16 @@ def test_neighbours_and_outlier_factors_equal_numpy(spark, monkeypatch):
     assert len(scores) == len(x)
     few = NB.nearest_neighbours(spark.createDataFrame([("a", [0.0]), ("b", [1.0])], "id string, x array<double>"), 20)
     assert {r["id"]: r["distances"] for r in few.collect()} == {"a": [1.0], "b": [1.0]}
+
+
+def test_boxes_stay_small_and_are_found_within_reach():
+    """Most points share the largest value of the widest axis; reach is told as by all distances."""
+    from ordercube.operators.mining.neighbours import Boxes
+    draw = np.random.default_rng(4)
+    x = np.column_stack([draw.choice([0.0, 20.0], 4000, p=[0.2, 0.8]), draw.normal(size=(4000, 2))])
+    boxes = Boxes()
+    boxes.grow(x, 6, np.full(3, -np.inf), np.full(3, np.inf))
+    assert np.bincount(boxes.of(x)).max() < 200
+    low, high, reach = np.stack(boxes.low), np.stack(boxes.high), draw.uniform(0, 2, 4000)
+    gap = np.sqrt((np.maximum(np.maximum(low - x[:, None], x[:, None] - high), 0) ** 2).sum(-1))
+    assert set(zip(*boxes.reached(x, reach))) == set(zip(*np.nonzero(gap <= reach[:, None])))
