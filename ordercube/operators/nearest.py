@@ -43,6 +43,11 @@ def way(chord: np.ndarray) -> np.ndarray:
     return np.where(chord > 2.5, np.inf, 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chord / 2, 1)))
 
 
+def chord(metres: np.ndarray) -> np.ndarray:
+    """A chord no shorter than that of the given way; infinity reaches the whole area."""
+    return 2 * np.sin(np.minimum(metres / EARTH_RADIUS_M, np.pi) / 2) * (1 + 1e-9) + 1e-12
+
+
 def _search(asked: pd.DataFrame, places: pd.DataFrame) -> pd.DataFrame:
     """For each asked point the nearest of ``places`` and those that tie with it."""
     found = [pd.DataFrame({"asked": [], "x": [], "place_id": [], "distance_m": []})]
@@ -51,7 +56,8 @@ def _search(asked: pd.DataFrame, places: pd.DataFrame) -> pd.DataFrame:
         for start in range(0, len(asked), BLOCK):
             part = asked.iloc[start:start + BLOCK]
             distance = way(np.sqrt(((np.stack(part["x"])[:, None] - points) ** 2).sum(-1)))
-            row, column = np.nonzero(distance <= distance.min(1, keepdims=True) + TIE_M)
+            # Where all places are of other areas, none is near.
+            row, column = np.nonzero((distance <= distance.min(1, keepdims=True) + TIE_M) & np.isfinite(distance))
             found.append(part.iloc[row][["asked", "x"]].assign(place_id=ids[column], distance_m=distance[row, column]))
     return pd.concat(found)
 
@@ -75,7 +81,6 @@ def nearest_places(positions: DataFrame, places: DataFrame) -> DataFrame:
         return asked.select("area_id", "lat", "lon", F.lit("").alias("place_id"), F.lit(0.0).alias("distance_m")).limit(0)
     boxes = Boxes()
     boxes.grow(np.array(sample), depth, np.full(4, -np.inf), np.full(4, np.inf))
-    low, high = np.stack(boxes.low), np.stack(boxes.high)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -88,11 +93,9 @@ def nearest_places(positions: DataFrame, places: DataFrame) -> DataFrame:
             for start in range(0, len(b), BLOCK):
                 part = b.iloc[start:start + BLOCK]
                 x = np.stack(part["x"])
-                gap = np.sqrt((np.maximum(np.maximum(low - x[:, None], x[:, None] - high), 0) ** 2).sum(-1))
-                near = way(gap) <= part["distance_m"].to_numpy()[:, None] + TIE_M
-                near |= np.isinf(part["distance_m"].to_numpy())[:, None]
-                near[np.arange(len(x)), boxes.of(x)] = False
-                row, box = np.nonzero(near)
+                row, box = boxes.reached(x, chord(part["distance_m"].to_numpy() + TIE_M))
+                away = boxes.of(x)[row] != box
+                row, box = row[away], box[away]
                 yield part.iloc[row][["asked", "x"]].assign(box=box)
 
     def search(wanted: DataFrame) -> DataFrame:

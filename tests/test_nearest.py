@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from compare import data_dir
@@ -59,3 +60,10 @@ def test_orders_against_all_listed_places(spark, size):
             assert r["distance_m"] == pytest.approx(far.min(), abs=2e-3)
             wanted += 1
     assert wanted == len(got) > 0
+
+
+def test_places_of_other_areas_are_no_answer():
+    asked = pd.DataFrame({"asked": [1, 2], "x": [[1.0, 0.0, 0.0, 4.0], [1.0, 0.0, 0.0, 8.0]]})
+    places = pd.DataFrame({"place_id": ["a", "b"], "x": [[0.0, 1.0, 0.0, 8.0], [0.0, 0.0, 1.0, 12.0]]})
+    found = N._search(asked, places)
+    assert list(zip(found["asked"], found["place_id"])) == [(2, "a")]
